@@ -12,7 +12,7 @@ from stowage.functions.params import (
     parse_range,
 )
 from stowage.functions.sites import NON_DISK_SUFFIXES, is_disk_site, site_tier
-from stowage.functions.units import pb_pib_text, ratio, readable_size, terabytes
+from stowage.functions.units import pb_pib_text, ratio, terabytes, with_readable_size
 
 __all__ = [
     "DEFAULT_DAY",
@@ -31,8 +31,8 @@ __all__ = [
     "pb_pib_text",
     "primary_of",
     "ratio",
-    "readable_size",
     "site_tier",
     "terabytes",
     "tier_of",
+    "with_readable_size",
 ]

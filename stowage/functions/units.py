@@ -1,27 +1,30 @@
 """Sizes in presentation units and exactly rounded ratios.
 
-All rounding is done in exact integer (decimal) arithmetic rather than on
-doubles, so a value that lies exactly half-way rounds by the stated rule and a
-value just off half-way is never pulled onto it:
-
 * terabytes: bytes / 10^12 to one decimal, halves away from zero;
 * ``'P - Q'`` text: bytes / 10^15 to two decimals and bytes / 2^50 to one
-  decimal, halves away from zero;
+  decimal, halves away from zero, each the shortest decimal text with at
+  least one digit after the point;
 * readable sizes: divide by 1024 while the magnitude is at least 1024 (at most
   eight times), one decimal, halves to even;
 * replication ratios: true division to two decimals, halves to even, NULL for a
   zero or NULL denominator.
+
+Rounding never goes through a double.  A 64-bit byte count divided by 10^12,
+10^15 or 2^50 is exact at the 17 decimal places Spark keeps for that
+quotient (a quotient by 2^50 that is not exactly half-way lies at least
+1.7e-16 from it), so ``round`` on the decimal quotient is exact.  Ratios and
+readable sizes are rounded in exact 64-bit integer arithmetic (``div`` and
+``%``); a ratio whose numerator comes within a factor 100 of the 64-bit limit
+falls back to ``bround`` of an 18-place decimal quotient.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
-
 # Units of readable sizes: 1024-based steps labelled B to ZB, then YiB.
 READABLE_UNITS = ("B", "KB", "MB", "GB", "TB", "PB", "EB", "ZB", "YiB")
 
@@ -29,86 +32,104 @@ TERA = 10**12
 PETA = 10**15
 PEBI = 2**50
 
+# Magnitudes below this bound are rounded in 64-bit integer arithmetic.
+_FAST_LIMIT = 2**62
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def _dec(value: int) -> Column:
-    return F.lit(Decimal(value)).cast(_WIDE)
+def _div(a: Column, b: Column) -> Column:
+    """Exact integral division (truncating toward zero)."""
+    return F.call_function("div", a, b)
 
 
-def rounded_units(num, den, digits: int, half_even: bool) -> Column:
-    """``num / den`` rounded to ``digits`` decimals, as an exact integer count
-    of ``10**-digits`` units (a decimal(38,0) column).
+def _within(x: Column, bound: int) -> Column:
+    return (x > -bound) & (x < bound)
 
-    NULL when either input is NULL or ``den`` is 0.
-    """
-    n = _col(num).cast(_WIDE) * _dec(10**digits)
-    d = _col(den).cast(_WIDE)
-    sign = F.signum(n) * F.signum(d)
-    a, b = F.abs(n), F.abs(d)
-    q0 = F.floor(a / b).cast(_WIDE)
-    r0 = a - q0 * b
-    # The decimal quotient is itself rounded; step back when it overshot.
-    q = F.when(r0 < 0, q0 - 1).otherwise(q0)
-    r = F.when(r0 < 0, r0 + b).otherwise(r0)
-    twice = r * _dec(2)
+
+def _exact_units(num: Column, den: Column, scale: int, half_even: bool) -> Column:
+    """``num * scale / den`` rounded to an integer in 64-bit arithmetic, for
+    ``|num * scale|`` and ``|den|`` below 2^62."""
+    a, b = F.abs(num) * scale, F.abs(den)
+    q, r = _div(a, b), a % b
+    twice = r * 2
     if half_even:
-        up = (twice > b) | ((twice == b) & (F.pmod(q, _dec(2)) == 1))
+        up = (twice > b) | ((twice == b) & (q % 2 == 1))
     else:
         up = twice >= b
-    magnitude = F.when(up, q + 1).otherwise(q)
-    return F.when(b != 0, (magnitude * sign).cast(_WIDE))
+    rounded = q + F.when(up, 1).otherwise(0)
+    return F.when((num < 0) != (den < 0), -rounded).otherwise(rounded)
 
 
-def units_to_double(units: Column, digits: int) -> Column:
-    return (units / _dec(10**digits)).cast("double")
+def _quotient(size: Column, den: int, digits: int) -> Column:
+    """``size / den`` rounded half away from zero, as a decimal."""
+    exact = size.cast("decimal(20,0)") / F.lit(Decimal(den))
+    return F.round(exact, digits)
 
 
-def units_to_text(units: Column, digits: int) -> Column:
-    """Shortest decimal text of ``units * 10**-digits`` with at least one
-    digit after the point (``1.50`` -> ``1.5``, ``0.00`` -> ``0.0``)."""
-    fixed = (units / _dec(10**digits)).cast(f"decimal(38,{digits})").cast("string")
-    if digits <= 1:
-        return fixed
-    trimmed = F.regexp_replace(fixed, "0+$", "")
-    return F.regexp_replace(trimmed, r"\.$", ".0")
+def _shortest_text(value: Column, digits: int) -> Column:
+    """Decimal text with trailing zeros removed down to one fraction digit."""
+    text = value.cast("string")
+    for _ in range(digits - 1):
+        text = F.when(text.endswith("0"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+    return text
 
 
 def ratio(num, den, digits: int = 2) -> Column:
     """``num / den`` as true division, rounded half to even; NULL when ``den``
     is 0 or NULL."""
-    return units_to_double(rounded_units(num, den, digits, half_even=True), digits)
+    num, den = _col(num).cast("bigint"), _col(den).cast("bigint")
+    scale = 10**digits
+    small = _within(num, _FAST_LIMIT // scale) & _within(den, _FAST_LIMIT)
+    exact = _exact_units(num, den, scale, half_even=True) / F.lit(float(scale))
+    wide = F.bround(num.cast("decimal(20,0)") / den.cast("decimal(20,0)"), digits)
+    return F.when(den != 0, F.when(small, exact).otherwise(wide.cast("double")))
 
 
 def terabytes(size, digits: int = 1) -> Column:
     """Bytes / 10^12, rounded half away from zero."""
-    return units_to_double(rounded_units(size, F.lit(TERA), digits, half_even=False), digits)
+    return _quotient(_col(size), TERA, digits).cast("double")
 
 
 def pb_pib_text(size) -> Column:
     """``'P - Q'``: bytes / 10^15 to two decimals and bytes / 2^50 to one
     decimal, halves away from zero; NULL stays NULL."""
     size = _col(size)
-    pb = units_to_text(rounded_units(size, F.lit(PETA), 2, half_even=False), 2)
-    pib = units_to_text(rounded_units(size, F.lit(PEBI), 1, half_even=False), 1)
-    return F.when(size.isNotNull(), F.concat(pb, F.lit(" - "), pib))
+    pb = _shortest_text(_quotient(size, PETA, 2), 2)
+    pib = _shortest_text(_quotient(size, PEBI, 1), 1)
+    return F.concat(pb, F.lit(" - "), pib)
 
 
-def readable_size(size, units=READABLE_UNITS) -> Column:
-    """Readable size text such as ``1023.0 B``, ``1.0 KB`` or ``1.2 KB``.
+def with_readable_size(df: DataFrame, size: str, out: str, units=READABLE_UNITS) -> DataFrame:
+    """Add column ``out``: readable text of the 64-bit byte count ``size``,
+    such as ``1023.0 B``, ``1.0 KB`` or ``1.2 KB``.
 
-    ``size`` is a 64-bit integer, so at most six divisions by 1024 happen and
-    the divisor ``1024**steps`` (a power of two, exact as a double) fits in a
-    64-bit integer.
+    The number of 1024 steps and the divisor are computed once as columns of
+    their own, so the exact rounding refers to them instead of repeating
+    their expressions.  A 64-bit size needs at most six divisions, so the
+    divisor ``1024**steps`` fits in 64 bits.  Tenths are rounded in 64-bit
+    arithmetic below 2^62 / 10 bytes and in decimals above.
     """
-    size = _col(size)
-    magnitude = F.abs(size.cast(_WIDE))
+    value = F.col(size).cast("bigint")
+    powers = [j for j in range(1, len(units)) if 1024**j < 2**63]
     steps = F.lit(0)
-    for j in range(1, len(units)):
-        steps = steps + F.when(magnitude >= _dec(1024**j), 1).otherwise(0)
-    divisor = F.pow(F.lit(1024.0), steps).cast("bigint")
-    unit = F.element_at(F.array(*[F.lit(u) for u in units]), steps + 1)
-    tenths = rounded_units(size, divisor, 1, half_even=True)
-    return F.when(size.isNotNull(), F.concat(units_to_text(tenths, 1), F.lit(" "), unit))
+    for j in powers:
+        steps = steps + F.when(~_within(F.col("_value"), 1024**j), 1).otherwise(0)
+    divisor = F.lit(1).cast("bigint")
+    for j in powers:
+        divisor = F.when(F.col("_steps") == j, F.lit(1024**j).cast("bigint")).otherwise(divisor)
+    v, d = F.col("_value"), F.col("_divisor")
+    exact = _exact_units(v, d, 10, half_even=True)
+    wide = F.bround(v.cast("decimal(20,0)") * 10 / d.cast("decimal(20,0)"), 0).cast("decimal(21,0)")
+    tenths = F.when(_within(v, _FAST_LIMIT // 10), exact.cast("decimal(21,0)")).otherwise(wide)
+    text = (tenths / F.lit(Decimal(10))).cast("decimal(21,1)").cast("string")
+    unit = F.element_at(F.array(*[F.lit(u) for u in units]), F.col("_steps") + 1)
+    return (
+        df.withColumn("_value", value)
+        .withColumn("_steps", steps)
+        .withColumn("_divisor", divisor)
+        .withColumn(out, F.when(v.isNotNull(), F.concat(text, F.lit(" "), unit)))
+        .drop("_value", "_steps", "_divisor")
+    )

@@ -202,13 +202,21 @@ def significant_sites(shares: DataFrame, threshold: float = 0.01) -> DataFrame:
 def campaign_site_matrix(pairs: DataFrame, sites: list[str] | None = None) -> DataFrame:
     """One row per campaign and one column per site, missing cells 0.
 
-    The pivot's columns depend on the data: pass ``sites`` when known,
-    otherwise the distinct site names are fetched (one small job).
+    Each campaign's (site, size) pairs become a map -- at most one entry per
+    site, the same width as the output row -- and every site column is a map
+    lookup.  This compiles to far less code than a many-valued pivot.  The
+    columns depend on the data: pass ``sites`` when known, otherwise the
+    distinct site names are fetched (one small job).
     """
     if sites is None:
         sites = [r.site for r in pairs.select("site").distinct().orderBy("site").collect()]
-    wide = pairs.groupBy("campaign").pivot("site", sites).agg(F.sum("size"))
-    return wide.na.fill(0, subset=[s for s in sites])
+    cells = pairs.groupBy("campaign").agg(
+        F.map_from_entries(F.collect_list(F.struct("site", "size"))).alias("_cells")
+    )
+    zero = F.lit(0).cast("bigint")
+    return cells.select(
+        "campaign", *[F.coalesce(F.col("_cells")[s], zero).alias(s) for s in sites]
+    )
 
 
 def dataset_reconciliation(valid_sizes: DataFrame, replica_sizes: DataFrame) -> DataFrame:

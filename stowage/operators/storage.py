@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowage.functions.units import readable_size
+from stowage.functions.units import with_readable_size
 
 TOTAL_LABEL = "Total"
 
@@ -58,10 +58,9 @@ def storage_report(sizes: DataFrame) -> DataFrame:
     rows = sizes.select("stream", "size", F.lit(False).alias("is_total")).unionByName(total)
     order = [F.asc("is_total"), F.desc("size"), F.asc("stream")]
     # The location list is a small configuration table, so one ordered window suffices.
-    return rows.select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"),
-        "stream",
-        "size",
-        readable_size("size").alias("readable"),
-        "is_total",
+    ranked = rows.select(
+        F.row_number().over(Window.orderBy(*order)).alias("position"), "stream", "size", "is_total"
+    )
+    return with_readable_size(ranked, "size", "readable").select(
+        "position", "stream", "size", "readable", "is_total"
     )

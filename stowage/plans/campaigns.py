@@ -38,7 +38,7 @@ from stowage.operators.replicas import (
     dataset_replica_size,
     site_campaign_count,
 )
-from stowage.sources.csv_io import write_csv
+from stowage.sources.csv_io import write_all, write_csv
 from stowage.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -100,42 +100,72 @@ def top_sites(pairs: DataFrame, n: int = DEFAULT_TOP) -> DataFrame:
 def leaderboard_with_sites(ranked: DataFrame, pairs: DataFrame, sites: list[str]) -> DataFrame:
     """A campaign leaderboard with one size column per site.
 
-    Only the leaderboard's campaigns are pivoted, so the wide table has at
-    most ``n`` rows whatever the number of campaigns."""
+    Only the leaderboard's campaigns are laid out wide, so the wide table has
+    at most ``n`` rows whatever the number of campaigns."""
     chosen = pairs.join(ranked.select("campaign"), "campaign", "left_semi")
     matrix = C.campaign_site_matrix(chosen, sites)
     return ranked.join(matrix, "campaign", "left").na.fill(0, subset=sites).orderBy("rank")
 
 
+PROFILE_COLUMNS = [
+    "campaign",
+    "dbs_size",
+    "phedex_size",
+    "sites",
+    "mss",
+    "mss_name",
+    "second_mss",
+    "second_mss_name",
+]
+
+
 @dataclass(frozen=True)
 class CampaignExport:
     campaign_count: int
     folders: dict[str, str]
+    rows: dict[str, int]
 
 
 def write_campaign_export(
-    tables: Tables, out: str, day=DEFAULT_DAY, instances=None, n: int = DEFAULT_TOP
+    tables: Tables,
+    out: str,
+    day=DEFAULT_DAY,
+    instances=None,
+    n: int = DEFAULT_TOP,
+    inputs: CampaignInputs | None = None,
 ) -> CampaignExport:
     """Write the campaign leaderboards (``phedex``, ``dbs``) with one size
-    column per site, and the ``site_campaign_count`` leaderboard, under
-    ``out``; each folder is replaced.  Returns the number of campaigns present
-    on both sides and the folders written."""
-    inputs = campaign_inputs(tables, day, instances).persist()
+    column per site, the ``site_campaign_count`` leaderboard and the full
+    ``profile`` table under ``out``; each folder is replaced.
+
+    Returns the number of campaigns present on both sides, the folders and
+    their row counts.  The per-campaign inputs are persisted for the run (or
+    taken from ``inputs``), so the four outputs share one scan of each table.
+    """
+    own = inputs is None
+    if own:
+        inputs = campaign_inputs(tables, day, instances).persist()
     try:
         count = C.common_campaign_count(inputs.logical, inputs.physical).first()[0]
         log.info("campaigns present in both catalogs: %d", count)
         sites = [r.site for r in inputs.pairs.select("site").distinct().orderBy("site").collect()]
         profile = campaign_profile(inputs)
-        folders = {}
+        jobs = {
+            "profile": (profile.select(*PROFILE_COLUMNS), f"{out}/profile"),
+            "site_campaign_count": (
+                top_sites(inputs.pairs, n).orderBy("rank"),
+                f"{out}/site_campaign_count",
+            ),
+        }
         for name, by in (("phedex", "phedex_size"), ("dbs", "dbs_size")):
             board = leaderboard_with_sites(top_campaigns(profile, by, n), inputs.pairs, sites)
-            folders[name] = write_csv(board, f"{out}/{name}")
-        folders["site_campaign_count"] = write_csv(
-            top_sites(inputs.pairs, n).orderBy("rank"), f"{out}/site_campaign_count"
-        )
-        return CampaignExport(campaign_count=count, folders=folders)
+            jobs[name] = (board, f"{out}/{name}")
+        rows = write_all(jobs)
+        folders = {name: path for name, (_, path) in jobs.items()}
+        return CampaignExport(campaign_count=count, folders=folders, rows=rows)
     finally:
-        inputs.unpersist()
+        if own:
+            inputs.unpersist()
 
 
 def campaign_tier_size(tables: Tables, day=DEFAULT_DAY, instance=DEFAULT_INSTANCE) -> DataFrame:

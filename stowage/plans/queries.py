@@ -49,16 +49,18 @@ from stowage.sources.tables import Tables
 from stowage.sources.workspace import run_dir
 from stowage.streaming.replica_export import read_stream_export, start_replica_export_stream
 
-_PROFILE_COLUMNS = [
-    "campaign",
-    "dbs_size",
-    "phedex_size",
-    "sites",
-    "mss",
-    "mss_name",
-    "second_mss",
-    "second_mss_name",
-]
+_PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("campaign", T.StringType()),
+        T.StructField("dbs_size", T.LongType()),
+        T.StructField("phedex_size", T.LongType()),
+        T.StructField("sites", T.LongType()),
+        T.StructField("mss", T.LongType()),
+        T.StructField("mss_name", T.StringType()),
+        T.StructField("second_mss", T.LongType()),
+        T.StructField("second_mss_name", T.StringType()),
+    ]
+)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -318,8 +320,8 @@ def campaign_export(
     every campaign present in both catalogs."""
     tables = _tables(spark, tables_dir)
     d = parse_day(day)
-    write_campaign_export(tables, out or run_dir(spark, "campaign_export"), d, instances, n)
-    return campaign_profile(campaign_inputs(tables, d, instances)).select(*_PROFILE_COLUMNS)
+    export = write_campaign_export(tables, out or run_dir(spark, "campaign_export"), d, instances, n)
+    return read_csv(spark, export.folders["profile"], _PROFILE_SCHEMA)
 
 
 def top_campaigns_physical(spark, tables_dir, day=DEFAULT_DAY, instances=None, n=DEFAULT_TOP):
@@ -368,7 +370,7 @@ def campaign_tier_export(
     name = normalize_instance(instance)
     out = out or run_dir(spark, "campaign_tier_export")
     write_campaign_tier_export(_tables(spark, tables_dir), out, d, name, n)
-    return read_csv(spark, out, runs._CAMPAIGN_TIER_EXPORT)
+    return read_csv(spark, out, runs.CAMPAIGN_TIER_EXPORT)
 
 
 # -- reports -----------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stowage.functions.params import DEFAULT_DAY, parse_day, parse_range
 from stowage.operators.replicas import disk_replica_groups
 from stowage.sources import schemas
-from stowage.sources.csv_io import compact_csv, dated_path, read_csv, write_csv
+from stowage.sources.csv_io import compact_csv, dated_path, read_csv, write_all, write_csv
 from stowage.sources.tables import Tables
 from stowage.sources.workspace import shared_dir
 
@@ -52,11 +52,12 @@ def write_replica_export_range(tables: Tables, out: str, first, last) -> list[st
     shared_dir(tables.spark)
     rows = disk_replica_groups(tables.replicas(lo, hi)).checkpoint(eager=True)
     days = sorted(r.date for r in rows.select("date").distinct().collect())
-    written = []
+    jobs = {}
     for text in days:
         d = _dt.datetime.strptime(text, "%Y%m%d").date()
-        written.append(write_csv(rows.where(F.col("date") == text), dated_path(out, d)))
-    return written
+        jobs[text] = (rows.where(F.col("date") == text), dated_path(out, d))
+    write_all(jobs)
+    return [path for _, path in jobs.values()]
 
 
 def read_replica_export(spark, folder: str) -> DataFrame:

@@ -2,33 +2,31 @@
 from the exports, all written as CSV under one output folder.
 
 Each run returns a small table ``output, folder, rows`` describing what it
-wrote, counted from the written files.
+wrote; the row counts are taken by the write jobs themselves.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stowage.functions.params import DEFAULT_DAY, DEFAULT_INSTANCE, parse_day
+from stowage.functions.params import DEFAULT_DAY, DEFAULT_INSTANCE, normalize_instance, parse_day
 from stowage.plans import reports as R
 from stowage.plans.campaigns import (
     DEFAULT_TOP,
     campaign_inputs,
     campaign_profile,
+    campaign_tier_export_rows,
     write_campaign_export,
-    write_campaign_tier_export,
 )
-from stowage.plans.catalog_export import write_catalog_export
-from stowage.plans.replica_export import read_replica_export, write_replica_export
+from stowage.plans.catalog_export import catalog_export_rows
+from stowage.plans.replica_export import read_replica_export, replica_export_rows
 from stowage.sources import schemas
-from stowage.sources.csv_io import read_csv, write_csv
+from stowage.sources.csv_io import dated_path, read_csv, write_all
 from stowage.sources.tables import Tables
 
-_CAMPAIGN_TIER_EXPORT = T.StructType(
+CAMPAIGN_TIER_EXPORT = T.StructType(
     [
         T.StructField("campaign", T.StringType()),
         T.StructField("tier", T.StringType()),
@@ -39,17 +37,21 @@ _CAMPAIGN_TIER_EXPORT = T.StructType(
     ]
 )
 
-
-def written_summary(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """``output, folder, rows`` for CSV folders written by a run."""
-    parts = [
-        spark.read.option("header", "true")
-        .csv(folder)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("output"), F.lit(folder).alias("folder"), "rows")
-        for name, folder in folders.items()
+_SUMMARY = T.StructType(
+    [
+        T.StructField("output", T.StringType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("rows", T.LongType()),
     ]
-    return reduce(DataFrame.unionByName, parts)
+)
+
+
+def written_summary(
+    spark: SparkSession, folders: dict[str, str], rows: dict[str, int]
+) -> DataFrame:
+    """``output, folder, rows`` for the CSV folders written by a run."""
+    records = [(name, folders[name], int(rows[name])) for name in folders]
+    return spark.createDataFrame(records, _SUMMARY)
 
 
 def storage_tier_reports(
@@ -57,29 +59,33 @@ def storage_tier_reports(
 ) -> DataFrame:
     """Export a day's disk replicas and one instance's per-dataset catalog
     totals, then build the site-tier, site-totals, catalog-tier and
-    storage-location reports from them."""
+    storage-location reports from the written exports."""
     spark = tables.spark
     d = parse_day(day)
+    name = normalize_instance(instance)
     out = out.rstrip("/")
-    folders = {
-        "replica_export": write_replica_export(tables, f"{out}/replica_export", d),
-        "catalog_export": write_catalog_export(tables, f"{out}/catalog_export", instance),
+    exports = {
+        "replica_export": (replica_export_rows(tables, d), dated_path(f"{out}/replica_export", d)),
+        "catalog_export": (catalog_export_rows(tables, name), f"{out}/catalog_export"),
     }
-    groups = read_replica_export(spark, folders["replica_export"])
-    export = read_csv(spark, folders["catalog_export"], schemas.CATALOG_EXPORT)
-    folders["site_tier_report"] = write_csv(
-        R.site_tier_report(groups, head).orderBy("site_tier", "rank"), f"{out}/site_tier_report"
-    )
-    folders["site_totals_report"] = write_csv(
-        R.site_totals_report(groups).orderBy("site"), f"{out}/site_totals_report"
-    )
-    folders["catalog_tier_report"] = write_csv(
-        R.catalog_tier_report(export, head).orderBy("rank"), f"{out}/catalog_tier_report"
-    )
-    folders["storage_report"] = write_csv(
-        R.storage_report(tables).orderBy("position"), f"{out}/storage_report"
-    )
-    return written_summary(spark, folders)
+    rows = write_all(exports)
+    groups = read_replica_export(spark, exports["replica_export"][1])
+    export = read_csv(spark, exports["catalog_export"][1], schemas.CATALOG_EXPORT)
+    reports = {
+        "site_tier_report": (
+            R.site_tier_report(groups, head).orderBy("site_tier", "rank"),
+            f"{out}/site_tier_report",
+        ),
+        "site_totals_report": (R.site_totals_report(groups).orderBy("site"), f"{out}/site_totals_report"),
+        "catalog_tier_report": (
+            R.catalog_tier_report(export, head).orderBy("rank"),
+            f"{out}/catalog_tier_report",
+        ),
+        "storage_report": (R.storage_report(tables).orderBy("position"), f"{out}/storage_report"),
+    }
+    rows.update(write_all(reports))
+    folders = {k: v[1] for k, v in {**exports, **reports}.items()}
+    return written_summary(spark, folders, rows)
 
 
 def campaign_reports(
@@ -91,26 +97,37 @@ def campaign_reports(
     n: int = DEFAULT_TOP,
 ) -> DataFrame:
     """Build the campaign and campaign-tier exports for one day, then the
-    campaign, site, campaign-tier and site-share report tables."""
+    campaign, site, campaign-tier and site-share report tables.  The
+    per-campaign inputs are computed once and shared by every output."""
     spark = tables.spark
     d = parse_day(day)
+    name = normalize_instance(instance)
     out = out.rstrip("/")
-    export = write_campaign_export(tables, f"{out}/campaign_export", d, instances, n)
-    folders = {f"campaign_export/{k}": v for k, v in export.folders.items()}
-    folders["campaign_tier_export"] = write_campaign_tier_export(
-        tables, f"{out}/campaign_tier_export", d, instance, n
-    )
-    inputs = campaign_inputs(tables, d, instances)
-    profile = campaign_profile(inputs)
-    tier_export = read_csv(spark, folders["campaign_tier_export"], _CAMPAIGN_TIER_EXPORT)
-    reports = {
-        "campaign_report": R.campaign_report(profile).orderBy("ranking", "rank"),
-        "site_report": R.site_report(inputs.pairs).orderBy("rank"),
-        "campaign_tier_report": R.campaign_tier_report(tier_export).orderBy("rank"),
-        "site_share_report": R.site_share_report(profile, inputs.pairs).orderBy(
-            "ranking", "campaign", F.desc("size"), "site"
-        ),
-    }
-    for name, table in reports.items():
-        folders[name] = write_csv(table, f"{out}/{name}")
-    return written_summary(spark, folders)
+    inputs = campaign_inputs(tables, d, instances).persist()
+    try:
+        export = write_campaign_export(
+            tables, f"{out}/campaign_export", d, instances, n, inputs=inputs
+        )
+        folders = {f"campaign_export/{k}": v for k, v in export.folders.items()}
+        rows = {f"campaign_export/{k}": v for k, v in export.rows.items()}
+        tier_folder = f"{out}/campaign_tier_export"
+        rows.update(
+            write_all({"campaign_tier_export": (campaign_tier_export_rows(tables, d, name, n).orderBy("rank"), tier_folder)})
+        )
+        folders["campaign_tier_export"] = tier_folder
+        profile = campaign_profile(inputs)
+        tier_export = read_csv(spark, tier_folder, CAMPAIGN_TIER_EXPORT)
+        reports = {
+            "campaign_report": R.campaign_report(profile).orderBy("ranking", "rank"),
+            "site_report": R.site_report(inputs.pairs).orderBy("rank"),
+            "campaign_tier_report": R.campaign_tier_report(tier_export).orderBy("rank"),
+            "site_share_report": R.site_share_report(profile, inputs.pairs).orderBy(
+                "ranking", "campaign", F.desc("size"), "site"
+            ),
+        }
+        jobs = {k: (v, f"{out}/{k}") for k, v in reports.items()}
+        rows.update(write_all(jobs))
+        folders.update({k: path for k, (_, path) in jobs.items()})
+        return written_summary(spark, folders, rows)
+    finally:
+        inputs.unpersist()

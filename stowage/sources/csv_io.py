@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _WRITE_OPTIONS = {
@@ -37,6 +40,24 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
+def write_csv_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write like ``write_csv`` and return the number of rows written,
+    counted by the write job itself (no second pass over the data)."""
+    seen = Observation()
+    write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return int(seen.get["rows"])
+
+
+def write_all(jobs: dict[str, tuple[DataFrame, str]], threads: int = 4) -> dict[str, int]:
+    """Write several independent tables concurrently; returns name -> rows.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler fill idle executors while another job is finishing."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(jobs)))) as pool:
+        futures = {name: pool.submit(write_csv_counted, df, path) for name, (df, path) in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def dated_path(root: str, day: _dt.date) -> str:
     """``root/YYYY/MM/DD``."""
     return f"{root.rstrip('/')}/{day:%Y}/{day:%m}/{day:%d}"

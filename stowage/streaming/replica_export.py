@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stowage.functions.dates import date_text, epoch_day_text
 from stowage.operators.replicas import disk_replicas
 from stowage.sources import schemas
-from stowage.sources.csv_io import dated_path, read_csv, write_csv
+from stowage.sources.csv_io import dated_path, read_csv, write_all
 
 _KEYS = ["snapshot_date", "node_name", "dataset_name", "replica_time_create", "br_user_group_id"]
 
@@ -83,16 +83,16 @@ class DailyExportWriter:
         )
         staged = spark.read.schema(_STAGED).parquet(f"{self.staging}/batch={batch_id}")
         touched = [r.snapshot_date for r in staged.select("snapshot_date").distinct().collect()]
-        for day in sorted(touched):
-            self.rebuild_day(spark, day)
+        write_all({str(day): self.day_job(spark, day) for day in sorted(touched)})
 
-    def rebuild_day(self, spark: SparkSession, day: _dt.date) -> str:
-        """Rewrite one day's export folder from every staged partial of it."""
+    def day_job(self, spark: SparkSession, day: _dt.date) -> tuple[DataFrame, str]:
+        """One day's export rows, from every staged partial of that day, and
+        the folder they replace."""
         all_partials = spark.read.schema(_STAGED).parquet(self.staging)
         day_partials = all_partials.where(F.col("snapshot_date") == F.lit(day)).select(
             *_KEYS, "size"
         )
-        return write_csv(_export_of(day_partials), dated_path(self.out, day))
+        return _export_of(day_partials), dated_path(self.out, day)
 
 
 def start_replica_export_stream(
