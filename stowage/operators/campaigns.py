@@ -164,15 +164,16 @@ def _site_numbers(pairs: DataFrame) -> DataFrame:
 
 def campaign_profile(logical: DataFrame, physical: DataFrame, pairs: DataFrame) -> DataFrame:
     """``campaign, dbs_size, phedex_size, sites, mss, mss_name, second_mss,
-    second_mss_name`` for every campaign present in both catalogs."""
+    second_mss_name`` for every campaign present in both catalogs (exactly
+    one row each, so the row count is the number of common campaigns)."""
     return (
         logical.join(physical, "campaign")
-        .join(campaign_top_sites(pairs), "campaign")
+        .join(campaign_top_sites(pairs), "campaign", "left")
         .select(
             "campaign",
             "dbs_size",
             "phedex_size",
-            "sites",
+            F.coalesce(F.col("sites"), F.lit(0).cast("bigint")).alias("sites"),
             "mss",
             "mss_name",
             "second_mss",
@@ -199,24 +200,40 @@ def significant_sites(shares: DataFrame, threshold: float = 0.01) -> DataFrame:
     return shares.where((F.col("total") != 0) & exceeds)
 
 
+def site_cells(pairs: DataFrame) -> DataFrame:
+    """``campaign, _cells``: each campaign's (site -> size) map, at most one
+    entry per site -- the same width as a row of the wide matrix."""
+    return pairs.groupBy("campaign").agg(
+        F.map_from_entries(F.collect_list(F.struct("site", "size"))).alias("_cells")
+    )
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(text: str) -> str:
+    return "`" + text.replace("`", "``") + "`"
+
+
+def site_column_exprs(sites: list[str]) -> list[str]:
+    """SQL expressions for one size column per site, read from ``_cells``
+    (0 where the campaign has no rows at the site)."""
+    return [f"coalesce(_cells[{_sql_string(s)}], 0L) AS {_sql_name(s)}" for s in sites]
+
+
 def campaign_site_matrix(pairs: DataFrame, sites: list[str] | None = None) -> DataFrame:
     """One row per campaign and one column per site, missing cells 0.
 
-    Each campaign's (site, size) pairs become a map -- at most one entry per
-    site, the same width as the output row -- and every site column is a map
-    lookup.  This compiles to far less code than a many-valued pivot.  The
+    Each campaign's (site, size) pairs become a map and every site column is
+    a map lookup; this compiles to far less code than a many-valued pivot, and
+    the whole projection is passed to Spark as one list of expressions.  The
     columns depend on the data: pass ``sites`` when known, otherwise the
     distinct site names are fetched (one small job).
     """
     if sites is None:
         sites = [r.site for r in pairs.select("site").distinct().orderBy("site").collect()]
-    cells = pairs.groupBy("campaign").agg(
-        F.map_from_entries(F.collect_list(F.struct("site", "size"))).alias("_cells")
-    )
-    zero = F.lit(0).cast("bigint")
-    return cells.select(
-        "campaign", *[F.coalesce(F.col("_cells")[s], zero).alias(s) for s in sites]
-    )
+    return site_cells(pairs).selectExpr("campaign", *site_column_exprs(sites))
 
 
 def dataset_reconciliation(valid_sizes: DataFrame, replica_sizes: DataFrame) -> DataFrame:

@@ -103,8 +103,10 @@ def leaderboard_with_sites(ranked: DataFrame, pairs: DataFrame, sites: list[str]
     Only the leaderboard's campaigns are laid out wide, so the wide table has
     at most ``n`` rows whatever the number of campaigns."""
     chosen = pairs.join(ranked.select("campaign"), "campaign", "left_semi")
-    matrix = C.campaign_site_matrix(chosen, sites)
-    return ranked.join(matrix, "campaign", "left").na.fill(0, subset=sites).orderBy("rank")
+    board = ranked.join(C.site_cells(chosen), "campaign", "left")
+    return board.selectExpr(*[f"`{c}`" for c in ranked.columns], *C.site_column_exprs(sites)).orderBy(
+        "rank"
+    )
 
 
 PROFILE_COLUMNS = [
@@ -138,7 +140,8 @@ def write_campaign_export(
     column per site, the ``site_campaign_count`` leaderboard and the full
     ``profile`` table under ``out``; each folder is replaced.
 
-    Returns the number of campaigns present on both sides, the folders and
+    Returns the number of campaigns present on both sides (the profile has
+    one row per such campaign, counted while it is written), the folders and
     their row counts.  The per-campaign inputs are persisted for the run (or
     taken from ``inputs``), so the four outputs share one scan of each table.
     """
@@ -146,8 +149,6 @@ def write_campaign_export(
     if own:
         inputs = campaign_inputs(tables, day, instances).persist()
     try:
-        count = C.common_campaign_count(inputs.logical, inputs.physical).first()[0]
-        log.info("campaigns present in both catalogs: %d", count)
         sites = [r.site for r in inputs.pairs.select("site").distinct().orderBy("site").collect()]
         profile = campaign_profile(inputs)
         jobs = {
@@ -162,6 +163,8 @@ def write_campaign_export(
             jobs[name] = (board, f"{out}/{name}")
         rows = write_all(jobs)
         folders = {name: path for name, (_, path) in jobs.items()}
+        count = rows["profile"]
+        log.info("campaigns present in both catalogs: %d", count)
         return CampaignExport(campaign_count=count, folders=folders, rows=rows)
     finally:
         if own:
