@@ -59,11 +59,10 @@ class Tables:
         ``first`` and ``last`` are ``YYYYMMDD`` strings or dates; ``last``
         defaults to ``first``.  With no bounds, every row is returned.
         """
-        df = self.table("replicas")
         if first is None and last is None:
-            return df
+            return self.table("replicas")
         lo, hi = _range(first, last if last is not None else first)
-        return df.where(F.col("snapshot_date").between(F.lit(lo), F.lit(hi)))
+        return self.table("replicas").where(F.col("snapshot_date").between(F.lit(lo), F.lit(hi)))
 
     def replicas_on(self, day) -> DataFrame:
         """Replica rows of one snapshot day."""
