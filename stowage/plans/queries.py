@@ -23,6 +23,7 @@ from stowage.functions.params import (
 )
 from stowage.operators import campaigns as C
 from stowage.operators import catalog as K
+from stowage.operators import consistency
 from stowage.operators import replicas as P
 from stowage.plans import reports as R
 from stowage.plans import runs
@@ -261,6 +262,20 @@ def site_usage_daily(spark, tables_dir, first=None, last=None) -> DataFrame:
     return P.site_daily_usage(tables.replicas(lo, hi))
 
 
+def replica_churn(spark, tables_dir, first=None, last=None) -> DataFrame:
+    """Copies appearing and disappearing per site between snapshot days
+    (default range: every day in the table)."""
+    tables = _tables(spark, tables_dir)
+    lo, hi = _snapshot_span(tables, first, last)
+    return consistency.replica_churn(tables.replicas(lo, hi))
+
+
+def stale_block_counts(spark, tables_dir, instances=None) -> DataFrame:
+    """Catalog blocks whose recorded file count or size disagrees with their
+    file rows."""
+    return consistency.stale_block_records(_tables(spark, tables_dir).catalog(instances))
+
+
 # -- campaigns ---------------------------------------------------------------
 
 
