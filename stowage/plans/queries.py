@@ -37,9 +37,14 @@ from stowage.plans.campaigns import (
     write_campaign_export,
     write_campaign_tier_export,
 )
-from stowage.plans.catalog_export import write_catalog_export, write_catalog_export_all
+from stowage.plans.catalog_export import (
+    catalog_export_rows,
+    write_catalog_export,
+    write_catalog_export_all,
+)
 from stowage.plans.replica_export import (
     compact_replica_export,
+    replica_export_rows,
     read_replica_export,
     write_replica_export,
     write_replica_export_range,
@@ -137,8 +142,6 @@ def catalog_export_all_instances(spark, tables_dir, out=None) -> DataFrame:
 
 
 def catalog_tier_usage(spark, tables_dir, instance=DEFAULT_INSTANCE) -> DataFrame:
-    from stowage.plans.catalog_export import catalog_export_rows
-
     return K.catalog_tier_usage(catalog_export_rows(_tables(spark, tables_dir), instance))
 
 
@@ -235,14 +238,10 @@ def compact_export_csv(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
 
 
 def site_totals_report(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
-    from stowage.plans.replica_export import replica_export_rows
-
     return R.site_totals_report(replica_export_rows(_tables(spark, tables_dir), day))
 
 
 def site_tier_usage(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
-    from stowage.plans.replica_export import replica_export_rows
-
     return P.site_tier_usage(replica_export_rows(_tables(spark, tables_dir), day))
 
 
