@@ -6,11 +6,13 @@ the order is total and ranks are reproducible whatever the partitioning.
 * A top-n ranking (``limit > 0``) sorts with Spark's top-k operator
   (``TakeOrderedAndProject``): each task keeps its own best n rows, and only
   those n rows per task meet in the final step.
-* Ranking all rows (``limit`` 0 or None) never moves the whole table into one
-  task: rows are range-partitioned and sorted by the order, each row is
-  numbered within its partition, the numbering is materialised with a
-  checkpoint in the shared checkpoint folder, and per-partition offsets (one
-  row per partition) are added.
+* Ranking all rows (``limit`` 0 or None) first counts them.  Up to
+  ``SINGLE_TASK_ROWS`` rows (a checked bound, like a broadcast threshold) are
+  numbered by one ordered window.  Larger inputs never move into one task:
+  rows are range-partitioned and sorted by the order, each row is numbered
+  within its partition, the numbering is materialised with a checkpoint in
+  the shared checkpoint folder, and per-partition offsets (one row per
+  partition) are added.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from stowage.sources.workspace import shared_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+# Inputs of at most this many rows are ranked in a single task.
+SINGLE_TASK_ROWS = 100_000
+
 
 def rank_rows(
     df: DataFrame, order: Sequence[Column], limit: int | None = None, rank_col: str = "rank"
@@ -34,6 +39,8 @@ def rank_rows(
     if limit:
         top = df.orderBy(*order).limit(limit)
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     return _rank_all(df, list(order), rank_col)
 
 

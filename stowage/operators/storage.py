@@ -33,14 +33,12 @@ def stream_sizes(streams: DataFrame, files: DataFrame) -> DataFrame:
     stream without files."""
     parent = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     by_folder = files.groupBy(parent.alias("folder")).agg(F.sum("length").alias("length"))
-    under_folder = by_folder.select(
-        F.explode(_ancestors(F.col("folder"))).alias("root"), "length"
-    ).groupBy("root").agg(F.sum("length").alias("length"))
+    ancestors = by_folder.select(F.explode(_ancestors(F.col("folder"))).alias("root"), "length")
     exact_files = files.select(F.col("path").alias("root"), "length")
     roots = streams.select("stream", "root")
     matched = (
-        roots.join(under_folder, "root")
-        .unionByName(roots.join(exact_files, "root"))
+        ancestors.join(roots, "root")
+        .unionByName(exact_files.join(roots, "root"))
         .groupBy("stream")
         .agg(F.sum("length").alias("size"))
     )

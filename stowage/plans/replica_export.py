@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stowage.functions.params import DEFAULT_DAY, parse_day, parse_range
@@ -50,8 +50,13 @@ def write_replica_export_range(tables: Tables, out: str, first, last) -> list[st
     """
     lo, hi = parse_range(first, last)
     shared_dir(tables.spark)
-    rows = disk_replica_groups(tables.replicas(lo, hi)).checkpoint(eager=True)
-    days = sorted(r.date for r in rows.select("date").distinct().collect())
+    seen = Observation()
+    rows = (
+        disk_replica_groups(tables.replicas(lo, hi))
+        .observe(seen, F.collect_set("date").alias("days"))
+        .checkpoint(eager=True)
+    )
+    days = sorted(seen.get["days"])
     jobs = {}
     for text in days:
         d = _dt.datetime.strptime(text, "%Y%m%d").date()

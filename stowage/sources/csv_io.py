@@ -48,7 +48,7 @@ def write_csv_counted(df: DataFrame, path: str, partition_by: list[str] | None =
     return int(seen.get["rows"])
 
 
-def write_all(jobs: dict[str, tuple[DataFrame, str]], threads: int = 4) -> dict[str, int]:
+def write_all(jobs: dict[str, tuple[DataFrame, str]], threads: int = 8) -> dict[str, int]:
     """Write several independent tables concurrently; returns name -> rows.
 
     Each write is its own Spark job; submitting them from a few threads lets

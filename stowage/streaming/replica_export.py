@@ -5,7 +5,8 @@ Snapshot rows arrive as files appended to a folder.  Each micro-batch:
 1. sums its disk rows per (snapshot_date, site, dataset, creation time,
    group) -- a partial of the daily export;
 2. writes those partials to ``staging/batch=<id>``, partitioned by
-   snapshot_date, replacing any earlier attempt of the same batch;
+   snapshot_date, replacing any earlier attempt of the same batch, and
+   notes the days it touched while writing;
 3. rebuilds the export folder ``OUT/YYYY/MM/DD`` of every day the batch
    touched from all staged partials of that day.
 
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -75,15 +76,16 @@ class DailyExportWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partials = _partials(batch)
+        days = Observation()
+        partials = _partials(batch).observe(days, F.collect_set("snapshot_date").alias("days"))
         (
             partials.write.mode("overwrite")
             .partitionBy("snapshot_date")
             .parquet(f"{self.staging}/batch={batch_id}")
         )
-        staged = spark.read.schema(_STAGED).parquet(f"{self.staging}/batch={batch_id}")
-        touched = [r.snapshot_date for r in staged.select("snapshot_date").distinct().collect()]
-        write_all({str(day): self.day_job(spark, day) for day in sorted(touched)})
+        touched = sorted(d for d in days.get["days"] if d is not None)
+        if touched:
+            write_all({str(day): self.day_job(spark, day) for day in touched})
 
     def day_job(self, spark: SparkSession, day: _dt.date) -> tuple[DataFrame, str]:
         """One day's export rows, from every staged partial of that day, and

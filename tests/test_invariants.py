@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stowage.operators import ranking
 from stowage.operators.ranking import rank_rows
 from stowage.operators.replicas import site_campaign_count_estimate
 from stowage.plans import queries as Q
@@ -90,12 +91,17 @@ def test_estimates_ignore_repeated_rows_and_order(spark, sf001):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
-def test_ranking_all_rows_matches_a_window(spark, sf001):
+def test_ranking_all_rows_matches_a_window(spark, sf001, monkeypatch):
     df = Q.campaign_site_size(spark, sf001).repartition(7)
     order = [F.desc("size"), F.asc("campaign"), F.asc("site")]
     ranked = rank_rows(df, order)
     expected = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, expected.collect()))
+    # Force the distributed path used for large inputs.
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 10)
+    ranked = rank_rows(df, order)
+    expected = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, expected.collect()))
     top = rank_rows(df, order, limit=5)
     assert sorted(map(tuple, top.collect())) == sorted(
         map(tuple, expected.where(F.col("rank") <= 5).collect())
