@@ -107,3 +107,39 @@ def stale_block_records(cat: CatalogTables) -> DataFrame:
         ~F.col("recorded_files").eqNullSafe(F.col("files"))
         | ~F.col("recorded_bytes").eqNullSafe(F.col("file_bytes"))
     )
+
+
+def replica_block_mismatch(replicas: DataFrame, cat: CatalogTables) -> DataFrame:
+    """``instance, site, block_name, block_files, catalog_files, block_bytes,
+    catalog_bytes`` for replica copies whose reported file count or bytes
+    differ from the catalog's record of the same block (matched by name in
+    every instance that has it).  Repeated replica rows are one copy."""
+    copies = (
+        replicas.where(F.col("node_name").isNotNull() & F.col("block_name").isNotNull())
+        .select(
+            F.col("node_name").alias("site"), "block_name", "block_files", "block_bytes"
+        )
+        .dropDuplicates()
+    )
+    blocks = cat.blocks.select(
+        "instance",
+        F.col("b_block_name").alias("block_name"),
+        F.col("b_file_count").alias("catalog_files"),
+        F.col("b_block_size").alias("catalog_bytes"),
+    )
+    return (
+        copies.join(blocks, "block_name")
+        .where(
+            ~F.col("block_files").eqNullSafe(F.col("catalog_files"))
+            | ~F.col("block_bytes").eqNullSafe(F.col("catalog_bytes"))
+        )
+        .select(
+            "instance",
+            "site",
+            "block_name",
+            "block_files",
+            "catalog_files",
+            "block_bytes",
+            "catalog_bytes",
+        )
+    )

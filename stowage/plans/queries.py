@@ -275,6 +275,14 @@ def stale_block_counts(spark, tables_dir, instances=None) -> DataFrame:
     return consistency.stale_block_records(_tables(spark, tables_dir).catalog(instances))
 
 
+def replica_block_mismatch(spark, tables_dir, day=DEFAULT_DAY, instances=None) -> DataFrame:
+    """Replica copies of one day whose reported size disagrees with the
+    catalog's block record."""
+    tables = _tables(spark, tables_dir)
+    d = parse_day(day)
+    return consistency.replica_block_mismatch(tables.replicas_on(d), tables.catalog(instances))
+
+
 # -- campaigns ---------------------------------------------------------------
 
 
