@@ -1,0 +1,37 @@
+"""File listings of storage locations, built by Spark.
+
+``file_listing`` lists every file under the given folders with Spark's binary
+file source, reading only file metadata (``path``, ``length``,
+``modificationTime``), never contents.  The result has the schema of the
+``stream_files`` table, so it can replace that table as the input of the
+storage-location report.  Spark's file index skips names starting with ``_``
+or ``.``; a listing kept by the storage system itself (the ``stream_files``
+table) includes them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stowage.sources import schemas
+
+
+def file_listing(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """``path, length, modification_time`` of every file under ``folders``."""
+    paths = list(folders)
+    if not paths:
+        return spark.createDataFrame([], schemas.STREAM_FILES)
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select(
+            F.regexp_replace("path", "^file:", "").alias("path"),
+            "length",
+            F.col("modificationTime").alias("modification_time"),
+        )
+    )
+    return listed

@@ -1,7 +1,9 @@
 """Readers of the input tables with their declared schemas.
 
 A table named ``t`` is read from ``<root>/t.parquet`` (a file or a folder of
-Parquet files, possibly partitioned) unless a path is given for it.  Filters on
+Parquet files, possibly partitioned) unless a path is given for it; with
+``fmt="csv"`` it is read from ``<root>/t.csv`` (CSV files with a header line),
+always with the declared schema.  Filters on
 ``snapshot_date`` and ``instance`` are written as plain column predicates, so
 Spark pushes them into the Parquet scan (row-group skipping, or partition
 pruning when the table is partitioned by that column).
@@ -23,6 +25,7 @@ from stowage.functions.params import (
     parse_day,
     parse_range,
 )
+from stowage.sources.csv_io import read_csv
 from stowage.sources.schemas import TABLES
 
 
@@ -40,16 +43,27 @@ class CatalogTables:
 class Tables:
     """Access to the input tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, paths: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        paths: dict[str, str] | None = None,
+        fmt: str = "parquet",
+    ):
+        if fmt not in ("parquet", "csv"):
+            raise ValueError(f"unsupported table format {fmt!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.paths = dict(paths or {})
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return self.paths.get(name, f"{self.root}/{name}.parquet")
+        return self.paths.get(name, f"{self.root}/{name}.{self.fmt}")
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
+        if self.fmt == "csv":
+            return read_csv(self.spark, self.path(name), TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     # -- replicas -------------------------------------------------------
