@@ -55,20 +55,6 @@ from stowage.sources.tables import Tables
 from stowage.sources.workspace import run_dir
 from stowage.streaming.replica_export import read_stream_export, start_replica_export_stream
 
-_PROFILE_SCHEMA = T.StructType(
-    [
-        T.StructField("campaign", T.StringType()),
-        T.StructField("dbs_size", T.LongType()),
-        T.StructField("phedex_size", T.LongType()),
-        T.StructField("sites", T.LongType()),
-        T.StructField("mss", T.LongType()),
-        T.StructField("mss_name", T.StringType()),
-        T.StructField("second_mss", T.LongType()),
-        T.StructField("second_mss_name", T.StringType()),
-    ]
-)
-
-
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
@@ -136,7 +122,7 @@ def catalog_export_all_instances(spark, tables_dir, out=None) -> DataFrame:
     """Write all instances in one pass (a folder per instance), read back."""
     out = out or run_dir(spark, "catalog_export_all_instances")
     write_catalog_export_all(_tables(spark, tables_dir), out)
-    schema = T.StructType(schemas.CATALOG_EXPORT.fields + [T.StructField("instance", T.StringType())])
+    schema = T.StructType([*schemas.CATALOG_EXPORT.fields, T.StructField("instance", T.StringType())])
     rows = read_csv(spark, out, schema)
     return rows.select("instance", "dataset", "nfiles", "nevents", "size")
 
@@ -343,7 +329,7 @@ def campaign_export(
     tables = _tables(spark, tables_dir)
     d = parse_day(day)
     export = write_campaign_export(tables, out or run_dir(spark, "campaign_export"), d, instances, n)
-    return read_csv(spark, export.folders["profile"], _PROFILE_SCHEMA)
+    return read_csv(spark, export.folders["profile"], schemas.CAMPAIGN_PROFILE)
 
 
 def top_campaigns_physical(spark, tables_dir, day=DEFAULT_DAY, instances=None, n=DEFAULT_TOP):
@@ -361,14 +347,7 @@ def top_sites(spark, tables_dir, day=DEFAULT_DAY, n=DEFAULT_TOP, out=None) -> Da
     pairs = campaign_inputs(_tables(spark, tables_dir), day).pairs
     out = out or run_dir(spark, "top_sites")
     write_csv(_top_sites(pairs, n).orderBy("rank"), out)
-    schema = T.StructType(
-        [
-            T.StructField("site", T.StringType()),
-            T.StructField("campaign_count", T.LongType()),
-            T.StructField("rank", T.IntegerType()),
-        ]
-    )
-    return read_csv(spark, out, schema)
+    return read_csv(spark, out, schemas.SITE_LEADERBOARD)
 
 
 def dataset_reconciliation(spark, tables_dir, day=DEFAULT_DAY, instance=DEFAULT_INSTANCE):
@@ -392,7 +371,7 @@ def campaign_tier_export(
     name = normalize_instance(instance)
     out = out or run_dir(spark, "campaign_tier_export")
     write_campaign_tier_export(_tables(spark, tables_dir), out, d, name, n)
-    return read_csv(spark, out, runs.CAMPAIGN_TIER_EXPORT)
+    return read_csv(spark, out, schemas.CAMPAIGN_TIER_EXPORT)
 
 
 # -- reports -----------------------------------------------------------------

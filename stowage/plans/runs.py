@@ -26,17 +26,6 @@ from stowage.sources import schemas
 from stowage.sources.csv_io import dated_path, read_csv, write_all
 from stowage.sources.tables import Tables
 
-CAMPAIGN_TIER_EXPORT = T.StructType(
-    [
-        T.StructField("campaign", T.StringType()),
-        T.StructField("tier", T.StringType()),
-        T.StructField("dbs_size", T.LongType()),
-        T.StructField("phedex_size", T.LongType()),
-        T.StructField("size_on_disk", T.LongType()),
-        T.StructField("rank", T.IntegerType()),
-    ]
-)
-
 _SUMMARY = T.StructType(
     [
         T.StructField("output", T.StringType()),
@@ -116,7 +105,7 @@ def campaign_reports(
         )
         folders["campaign_tier_export"] = tier_folder
         profile = campaign_profile(inputs)
-        tier_export = read_csv(spark, tier_folder, CAMPAIGN_TIER_EXPORT)
+        tier_export = read_csv(spark, tier_folder, schemas.CAMPAIGN_TIER_EXPORT)
         reports = {
             "campaign_report": R.campaign_report(profile).orderBy("ranking", "rank"),
             "site_report": R.site_report(inputs.pairs).orderBy("rank"),

@@ -105,3 +105,32 @@ CATALOG_EXPORT = _struct(
     ("nevents", _L),
     ("size", _L),
 )
+
+# The campaign profile as written by the campaign export.
+CAMPAIGN_PROFILE = _struct(
+    ("campaign", _S),
+    ("dbs_size", _L),
+    ("phedex_size", _L),
+    ("sites", _L),
+    ("mss", _L),
+    ("mss_name", _S),
+    ("second_mss", _L),
+    ("second_mss_name", _S),
+)
+
+# The campaign x data-tier export as written to CSV.
+CAMPAIGN_TIER_EXPORT = _struct(
+    ("campaign", _S),
+    ("tier", _S),
+    ("dbs_size", _L),
+    ("phedex_size", _L),
+    ("size_on_disk", _L),
+    ("rank", T.IntegerType()),
+)
+
+# The site leaderboard as written to CSV.
+SITE_LEADERBOARD = _struct(
+    ("site", _S),
+    ("campaign_count", _L),
+    ("rank", T.IntegerType()),
+)
