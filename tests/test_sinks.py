@@ -118,6 +118,7 @@ def test_compaction_writes_one_file_with_one_header(spark, dirty_tables, scratch
 
 
 def test_compaction_keeps_a_data_line_that_looks_like_a_header(spark, scratch_dir):
+    # Made-up part files; the first data line deliberately imitates the header.
     parts = f"{scratch_dir}/parts"
     os.makedirs(parts)
     header = "date,site,dataset,size,replica_date,groupid\n"
