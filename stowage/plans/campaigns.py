@@ -136,7 +136,8 @@ def write_campaign_export(
     n: int = DEFAULT_TOP,
     inputs: CampaignInputs | None = None,
 ) -> CampaignExport:
-    """Write the campaign leaderboards (``phedex``, ``dbs``) with one size
+    """Write the campaign leaderboards (``top_physical`` by phedex_size,
+    ``top_logical`` by dbs_size) with one size
     column per site, the ``site_campaign_count`` leaderboard and the full
     ``profile`` table under ``out``; each folder is replaced.
 
@@ -158,7 +159,7 @@ def write_campaign_export(
                 f"{out}/site_campaign_count",
             ),
         }
-        for name, by in (("phedex", "phedex_size"), ("dbs", "dbs_size")):
+        for name, by in (("top_physical", "phedex_size"), ("top_logical", "dbs_size")):
             board = leaderboard_with_sites(top_campaigns(profile, by, n), inputs.pairs, sites)
             jobs[name] = (board, f"{out}/{name}")
         rows = write_all(jobs)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file of this package."""
     found = {}
     for item in resources.files(__package__).iterdir():

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the SQL's rows, on the
+"""Every query that has expected-result SQL returns exactly the SQL's rows, on the
 regular tables and on the small tables with nulls, repeats and dirty names."""
 
 from __future__ import annotations
@@ -6,10 +6,10 @@ from __future__ import annotations
 import pytest
 
 from stowage.plans import queries
-from stowage.plans.reference_sql import reference_sql
+from stowage.plans.expected_sql import expected_sql
 from tests.compare import assert_same
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

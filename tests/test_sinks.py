@@ -145,10 +145,10 @@ def test_catalog_export_replaces_the_folder(spark, golden, scratch_dir):
 def test_campaign_export_writes_leaderboards_with_site_columns(spark, golden, scratch_dir):
     export = write_campaign_export(Tables(spark, golden), scratch_dir, n=1)
     assert export.campaign_count == 2
-    assert set(export.folders) == {"profile", "phedex", "dbs", "site_campaign_count"}
-    phedex = spark.read.option("header", "true").csv(export.folders["phedex"])
-    assert phedex.columns[-5:] == ["T0_Z", "T1_X_Disk", "T1_X_MSS", "T2_Y", "T3_W"]
-    top = phedex.collect()
+    assert set(export.folders) == {"profile", "top_physical", "top_logical", "site_campaign_count"}
+    physical = spark.read.option("header", "true").csv(export.folders["top_physical"])
+    assert physical.columns[-5:] == ["T0_Z", "T1_X_Disk", "T1_X_MSS", "T2_Y", "T3_W"]
+    top = physical.collect()
     assert len(top) == 1 and top[0].campaign == "CampA" and top[0]["T1_X_MSS"] == "200"
     assert top[0]["T3_W"] == "0"
     sites = spark.read.option("header", "true").csv(export.folders["site_campaign_count"]).collect()
