@@ -54,6 +54,12 @@ class CampaignInputs:
     site_bytes: DataFrame  # campaign, site (may be NULL), size
     pairs: DataFrame  # campaign, site, size for named sites
     physical: DataFrame  # campaign, phedex_size
+    sites: DataFrame  # site: every named site in the day's rows
+
+    def site_names(self) -> list[str]:
+        """The day's site names in binary order (one small job); they name
+        the columns of the wide layouts."""
+        return [r.site for r in self.sites.orderBy("site").collect()]
 
     def persist(self) -> CampaignInputs:
         self.logical.persist(StorageLevel.MEMORY_AND_DISK)
@@ -68,12 +74,19 @@ class CampaignInputs:
 def campaign_inputs(tables: Tables, day=DEFAULT_DAY, instances=None) -> CampaignInputs:
     d = parse_day(day)
     logical = campaign_logical_size(tables.catalog(normalize_instances(instances)))
-    site_bytes = campaign_bytes_by_site(tables.replicas_on(d))
+    replicas = tables.replicas_on(d)
+    site_bytes = campaign_bytes_by_site(replicas)
+    sites = (
+        replicas.select(F.col("node_name").alias("site"))
+        .where(F.col("site").isNotNull())
+        .distinct()
+    )
     return CampaignInputs(
         logical=logical,
         site_bytes=site_bytes,
         pairs=campaign_site_size(site_bytes),
         physical=campaign_physical_size(site_bytes),
+        sites=sites,
     )
 
 
@@ -150,7 +163,7 @@ def write_campaign_export(
     if own:
         inputs = campaign_inputs(tables, day, instances).persist()
     try:
-        sites = [r.site for r in inputs.pairs.select("site").distinct().orderBy("site").collect()]
+        sites = inputs.site_names()
         profile = campaign_profile(inputs)
         jobs = {
             "profile": (profile.select(*PROFILE_COLUMNS), f"{out}/profile"),

@@ -309,7 +309,10 @@ def campaign_top_sites_legacy(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
 
 
 def campaign_site_matrix(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
-    return C.campaign_site_matrix(campaign_inputs(_tables(spark, tables_dir), day).pairs)
+    """Each campaign's bytes per site as one wide row, one column per site
+    seen in the day's rows."""
+    inputs = campaign_inputs(_tables(spark, tables_dir), day)
+    return C.campaign_site_matrix(inputs.pairs, inputs.site_names())
 
 
 def campaign_site_share(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:

@@ -141,3 +141,13 @@ def test_storage_locations_match_whole_path_segments(spark, golden):
         "Empty": (0, False, 3),
         "Total": (1224, True, 4),
     }
+
+
+def test_campaign_site_matrix(spark, golden):
+    matrix = Q.campaign_site_matrix(spark, golden)
+    assert matrix.columns == ["campaign", "T0_Z", "T1_X_Disk", "T1_X_MSS", "T2_Y", "T3_W"]
+    assert rows(matrix) == [
+        ("CampA", 4, 100, 200, 100, 0),
+        ("CampB", 0, 0, 0, 30, 0),
+        ("CampD", 0, 0, 0, 0, 0),
+    ]
