@@ -4,6 +4,9 @@
   between consecutive snapshot days.
 * Stale block records: catalog blocks whose recorded file count or size
   disagrees with the file rows that point at them.
+* Replica block mismatches: replica copies whose reported size disagrees
+  with the catalog's record of the block.
+* Disk copies: how many disk sites hold every block of a dataset.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowage.functions.sites import is_disk_site
 from stowage.operators.ranking import rank_rows
 from stowage.sources.tables import CatalogTables
 
@@ -143,3 +147,55 @@ def replica_block_mismatch(replicas: DataFrame, cat: CatalogTables) -> DataFrame
             "catalog_bytes",
         )
     )
+
+
+def dataset_disk_copies(replicas: DataFrame, cat: CatalogTables) -> DataFrame:
+    """``dataset, blocks, complete_disk_copies, partial_disk_sites`` for every
+    dataset name of the catalog with blocks.
+
+    ``blocks`` counts the dataset's distinct catalog block names.  A disk site
+    holds a complete copy when it has a replica of every one of them (matched
+    by block name under the same dataset name); a site holding some but not
+    all of them is a partial site.  Replica rows are reduced to distinct
+    (site, dataset, block) before they meet the catalog, and the per-site
+    counts to one row per (dataset, site), so a hot site or dataset never
+    concentrates raw rows.
+    """
+    catalog_blocks = (
+        cat.blocks.select(
+            "instance", F.col("b_dataset_id").alias("dataset_id"), F.col("b_block_name").alias("block_name")
+        )
+        .join(
+            cat.datasets.select(
+                "instance", F.col("d_dataset_id").alias("dataset_id"), F.col("d_dataset").alias("dataset")
+            ),
+            ["instance", "dataset_id"],
+        )
+        .where(F.col("dataset").isNotNull() & F.col("block_name").isNotNull())
+        .select("dataset", "block_name")
+        .distinct()
+    )
+    per_dataset = catalog_blocks.groupBy("dataset").agg(F.count(F.lit(1)).alias("blocks"))
+    held = (
+        replicas.where(is_disk_site("node_name"))
+        .select(
+            F.col("node_name").alias("site"),
+            F.col("dataset_name").alias("dataset"),
+            "block_name",
+        )
+        .distinct()
+        .join(catalog_blocks, ["dataset", "block_name"])
+        .groupBy("dataset", "site")
+        .agg(F.count(F.lit(1)).alias("held"))
+    )
+    per_site = held.join(per_dataset, "dataset").groupBy("dataset").agg(
+        F.count_if(F.col("held") == F.col("blocks")).alias("complete_disk_copies"),
+        F.count_if(F.col("held") < F.col("blocks")).alias("partial_disk_sites"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return per_dataset.join(per_site, "dataset", "left").select(
+        "dataset",
+        "blocks",
+        F.coalesce("complete_disk_copies", zero).alias("complete_disk_copies"),
+        F.coalesce("partial_disk_sites", zero).alias("partial_disk_sites"),
+    )

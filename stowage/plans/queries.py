@@ -269,6 +269,15 @@ def replica_block_mismatch(spark, tables_dir, day=DEFAULT_DAY, instances=None) -
     return consistency.replica_block_mismatch(tables.replicas_on(d), tables.catalog(instances))
 
 
+def dataset_disk_copies(spark, tables_dir, day=DEFAULT_DAY, instance=DEFAULT_INSTANCE):
+    """Per dataset of one instance: disk sites holding a complete copy on one
+    day, and disk sites holding only part of it."""
+    tables = _tables(spark, tables_dir)
+    d = parse_day(day)
+    cat = tables.instance(normalize_instance(instance))
+    return consistency.dataset_disk_copies(tables.replicas_on(d), cat)
+
+
 # -- campaigns ---------------------------------------------------------------
 
 
