@@ -11,10 +11,11 @@ second equi-join.  Names starting with '.' or '_' are ordinary files here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.units import with_readable_size
+from stowage.operators.ranking import rank_rows
 
 TOTAL_LABEL = "Total"
 
@@ -55,10 +56,7 @@ def storage_report(sizes: DataFrame) -> DataFrame:
     )
     rows = sizes.select("stream", "size", F.lit(False).alias("is_total")).unionByName(total)
     order = [F.asc("is_total"), F.desc("size"), F.asc("stream")]
-    # The location list is a small configuration table, so one ordered window suffices.
-    ranked = rows.select(
-        F.row_number().over(Window.orderBy(*order)).alias("position"), "stream", "size", "is_total"
-    )
+    ranked = rank_rows(rows, order, rank_col="position")
     return with_readable_size(ranked, "size", "readable").select(
         "position", "stream", "size", "readable", "is_total"
     )
