@@ -141,48 +141,53 @@ class CampaignExport:
     rows: dict[str, int]
 
 
+def campaign_export_jobs(
+    inputs: CampaignInputs, out: str, n: int = DEFAULT_TOP
+) -> dict[str, tuple[DataFrame, str]]:
+    """The four outputs of the campaign export and their folders under
+    ``out``: ``profile`` (every campaign present in both catalogs),
+    ``top_physical`` and ``top_logical`` (the top ``n`` by phedex_size and by
+    dbs_size, with one size column per site) and ``site_campaign_count``
+    (the top ``n`` sites by distinct campaigns)."""
+    sites = inputs.site_names()
+    profile = campaign_profile(inputs)
+    jobs = {
+        "profile": (profile.select(*PROFILE_COLUMNS), f"{out}/profile"),
+        "site_campaign_count": (
+            top_sites(inputs.pairs, n).orderBy("rank"),
+            f"{out}/site_campaign_count",
+        ),
+    }
+    for name, by in (("top_physical", "phedex_size"), ("top_logical", "dbs_size")):
+        board = leaderboard_with_sites(top_campaigns(profile, by, n), inputs.pairs, sites)
+        jobs[name] = (board, f"{out}/{name}")
+    return jobs
+
+
 def write_campaign_export(
     tables: Tables,
     out: str,
     day=DEFAULT_DAY,
     instances=None,
     n: int = DEFAULT_TOP,
-    inputs: CampaignInputs | None = None,
 ) -> CampaignExport:
-    """Write the campaign leaderboards (``top_physical`` by phedex_size,
-    ``top_logical`` by dbs_size) with one size
-    column per site, the ``site_campaign_count`` leaderboard and the full
-    ``profile`` table under ``out``; each folder is replaced.
+    """Write the campaign export under ``out``, replacing each folder.
 
     Returns the number of campaigns present on both sides (the profile has
     one row per such campaign, counted while it is written), the folders and
-    their row counts.  The per-campaign inputs are persisted for the run (or
-    taken from ``inputs``), so the four outputs share one scan of each table.
+    their row counts.  The per-campaign inputs are persisted for the run, so
+    the four outputs, written concurrently, share one scan of each table.
     """
-    own = inputs is None
-    if own:
-        inputs = campaign_inputs(tables, day, instances).persist()
+    inputs = campaign_inputs(tables, day, instances).persist()
     try:
-        sites = inputs.site_names()
-        profile = campaign_profile(inputs)
-        jobs = {
-            "profile": (profile.select(*PROFILE_COLUMNS), f"{out}/profile"),
-            "site_campaign_count": (
-                top_sites(inputs.pairs, n).orderBy("rank"),
-                f"{out}/site_campaign_count",
-            ),
-        }
-        for name, by in (("top_physical", "phedex_size"), ("top_logical", "dbs_size")):
-            board = leaderboard_with_sites(top_campaigns(profile, by, n), inputs.pairs, sites)
-            jobs[name] = (board, f"{out}/{name}")
+        jobs = campaign_export_jobs(inputs, out, n)
         rows = write_all(jobs)
         folders = {name: path for name, (_, path) in jobs.items()}
         count = rows["profile"]
         log.info("campaigns present in both catalogs: %d", count)
         return CampaignExport(campaign_count=count, folders=folders, rows=rows)
     finally:
-        if own:
-            inputs.unpersist()
+        inputs.unpersist()
 
 
 def campaign_tier_size(tables: Tables, day=DEFAULT_DAY, instance=DEFAULT_INSTANCE) -> DataFrame:

@@ -7,6 +7,7 @@ wrote; the row counts are taken by the write jobs themselves.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,10 +16,10 @@ from stowage.functions.params import DEFAULT_DAY, DEFAULT_INSTANCE, normalize_in
 from stowage.plans import reports as R
 from stowage.plans.campaigns import (
     DEFAULT_TOP,
+    campaign_export_jobs,
     campaign_inputs,
     campaign_profile,
     campaign_tier_export_rows,
-    write_campaign_export,
 )
 from stowage.plans.catalog_export import catalog_export_rows
 from stowage.plans.replica_export import read_replica_export, replica_export_rows
@@ -86,27 +87,25 @@ def campaign_reports(
     n: int = DEFAULT_TOP,
 ) -> DataFrame:
     """Build the campaign and campaign-tier exports for one day, then the
-    campaign, site, campaign-tier and site-share report tables.  The
-    per-campaign inputs are computed once and shared by every output."""
+    campaign, site, campaign-tier and site-share report tables.
+
+    The per-campaign inputs are computed once and shared by every output, and
+    all nine outputs are independent DataFrames written concurrently."""
     spark = tables.spark
     d = parse_day(day)
     name = normalize_instance(instance)
     out = out.rstrip("/")
     inputs = campaign_inputs(tables, d, instances).persist()
+    # At most n rows, shared by the export and its report.
+    tier_export = campaign_tier_export_rows(tables, d, name, n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        export = write_campaign_export(
-            tables, f"{out}/campaign_export", d, instances, n, inputs=inputs
-        )
-        folders = {f"campaign_export/{k}": v for k, v in export.folders.items()}
-        rows = {f"campaign_export/{k}": v for k, v in export.rows.items()}
-        tier_folder = f"{out}/campaign_tier_export"
-        rows.update(
-            write_all({"campaign_tier_export": (campaign_tier_export_rows(tables, d, name, n).orderBy("rank"), tier_folder)})
-        )
-        folders["campaign_tier_export"] = tier_folder
+        jobs = {
+            f"campaign_export/{k}": v
+            for k, v in campaign_export_jobs(inputs, f"{out}/campaign_export", n).items()
+        }
         profile = campaign_profile(inputs)
-        tier_export = read_csv(spark, tier_folder, schemas.CAMPAIGN_TIER_EXPORT)
         reports = {
+            "campaign_tier_export": tier_export.orderBy("rank"),
             "campaign_report": R.campaign_report(profile).orderBy("ranking", "rank"),
             "site_report": R.site_report(inputs.pairs).orderBy("rank"),
             "campaign_tier_report": R.campaign_tier_report(tier_export).orderBy("rank"),
@@ -114,9 +113,10 @@ def campaign_reports(
                 "ranking", "campaign", F.desc("size"), "site"
             ),
         }
-        jobs = {k: (v, f"{out}/{k}") for k, v in reports.items()}
-        rows.update(write_all(jobs))
-        folders.update({k: path for k, (_, path) in jobs.items()})
+        jobs.update({k: (v, f"{out}/{k}") for k, v in reports.items()})
+        rows = write_all(jobs)
+        folders = {k: path for k, (_, path) in jobs.items()}
         return written_summary(spark, folders, rows)
     finally:
         inputs.unpersist()
+        tier_export.unpersist()
