@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from stowage.operators.replicas import campaign_bytes_by_site
 from stowage.plans import queries as Q
+from stowage.sources.tables import Tables
+from tests.golden import write_golden_tables
 
 PLAIN = [
     "campaign_tier_size",
@@ -92,3 +95,16 @@ def test_files_are_summed_before_the_dataset_join(spark, sf001):
     join_at = next(i for i, line in enumerate(lines) if "Join Inner" in line)
     below = "\n".join(lines[join_at:])
     assert "Aggregate [instance" in below and "f_dataset_id" in below
+
+
+def test_day_filter_prunes_a_partitioned_table(spark, tmp_path):
+    golden = write_golden_tables(spark, str(tmp_path / "golden"))
+    tables = Tables(spark, golden)
+    partitioned = str(tmp_path / "replicas")
+    tables.table("replicas").write.partitionBy("snapshot_date").parquet(partitioned)
+    by_day = Tables(spark, golden, paths={"replicas": partitioned})
+    df = campaign_bytes_by_site(by_day.replicas_on("20170228"))
+    plan = plan_text(df)
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan
+    assert "(snapshot_date" in plan and "= 2017-02-28)" in plan
+    assert df.count() == 6

@@ -64,3 +64,13 @@ def test_replaying_a_batch_writes_each_row_once(spark, tmp_path):
     assert rows(got) == rows(disk_replica_groups(batch))
     day = got.where(F.col("date") == "20170228").agg(F.sum("size")).first()[0]
     assert day == 234
+
+
+def test_stream_reads_a_table_partitioned_by_day(spark, tmp_path):
+    tables = write_golden_tables(spark, str(tmp_path / "tables"))
+    replicas = spark.read.schema(schemas.REPLICAS).parquet(f"{tables}/replicas.parquet")
+    source = str(tmp_path / "replicas")
+    replicas.write.partitionBy("snapshot_date").parquet(source)
+    out = str(tmp_path / "out")
+    start_replica_export_stream(spark, source, out, str(tmp_path / "ckpt")).awaitTermination()
+    assert rows(read_stream_export(spark, out)) == rows(disk_replica_groups(replicas))
