@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stowage.functions.params import DEFAULT_DAY, parse_day, parse_range
 from stowage.operators.replicas import disk_replica_groups
 from stowage.sources import schemas
-from stowage.sources.csv_io import compact_csv, dated_path, read_csv, write_all, write_csv
+from stowage.sources.csv_io import compact_csv, dated_path, read_csv, write_all, write_dated_csv
 from stowage.sources.tables import Tables
 from stowage.sources.workspace import shared_dir
 
@@ -30,8 +30,7 @@ def replica_export_rows(tables: Tables, day=DEFAULT_DAY) -> DataFrame:
 def write_replica_export(tables: Tables, out: str, day=DEFAULT_DAY) -> str:
     """Write one day's export under ``out/YYYY/MM/DD``; returns that folder."""
     d = parse_day(day)
-    rows = disk_replica_groups(tables.replicas_on(d))
-    return write_csv(rows, dated_path(out, d))
+    return write_dated_csv(disk_replica_groups(tables.replicas_on(d)), out, d)
 
 
 def replica_export_range_rows(tables: Tables, first, last) -> DataFrame:

@@ -8,7 +8,6 @@ and is read back with a declared schema, never with inference.
 from __future__ import annotations
 
 import datetime as _dt
-
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
