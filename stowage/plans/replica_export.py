@@ -19,7 +19,7 @@ from stowage.operators.replicas import disk_replica_groups
 from stowage.sources import schemas
 from stowage.sources.csv_io import compact_csv, dated_path, read_csv, write_all, write_dated_csv
 from stowage.sources.tables import Tables
-from stowage.sources.workspace import shared_dir
+from stowage.sources.workspace import remove_run_dir, run_dir
 
 
 def replica_export_rows(tables: Tables, day=DEFAULT_DAY) -> DataFrame:
@@ -43,25 +43,34 @@ def write_replica_export_range(tables: Tables, out: str, first, last) -> list[st
     """Write the export of every day in the range that has rows, one dated
     folder per day; returns the folders written.
 
-    All days are aggregated in one pass and the result is checkpointed in the
-    shared checkpoint folder; each day's folder is then written from it, so
-    the snapshot is scanned once however many days the range holds.
+    All days are aggregated in one pass and staged as a Parquet table
+    partitioned by day in the shared folder; each day's folder is then
+    written from its own partition only (several days at a time), so the
+    snapshot is scanned once and each staged row is read once, however many
+    days the range holds.  The staging table is removed at the end.
     """
     lo, hi = parse_range(first, last)
-    shared_dir(tables.spark)
+    spark = tables.spark
+    staging = run_dir(spark, "replica_export_range")
     seen = Observation()
-    rows = (
-        disk_replica_groups(tables.replicas(lo, hi))
-        .observe(seen, F.collect_set("date").alias("days"))
-        .checkpoint(eager=True)
+    rows = disk_replica_groups(tables.replicas(lo, hi)).observe(
+        seen, F.collect_set("date").alias("days")
     )
-    days = sorted(seen.get["days"])
-    jobs = {}
-    for text in days:
-        d = _dt.datetime.strptime(text, "%Y%m%d").date()
-        jobs[text] = (rows.where(F.col("date") == text), dated_path(out, d))
-    write_all(jobs)
-    return [path for _, path in jobs.values()]
+    # Rebalance by day: adaptive execution merges small partitions and splits
+    # a hot day into several files, so each day is written by a few tasks.
+    rows.hint("rebalance", "date").write.partitionBy("date").parquet(staging)
+    try:
+        staged = spark.read.schema(schemas.REPLICA_EXPORT).parquet(staging)
+        columns = schemas.REPLICA_EXPORT.fieldNames()
+        jobs = {}
+        for text in sorted(seen.get["days"]):
+            d = _dt.datetime.strptime(text, "%Y%m%d").date()
+            day_rows = staged.where(F.col("date") == text).select(*columns)
+            jobs[text] = (day_rows, dated_path(out, d))
+        write_all(jobs)
+        return [path for _, path in jobs.values()]
+    finally:
+        remove_run_dir(spark, staging)
 
 
 def read_replica_export(spark, folder: str) -> DataFrame:

@@ -36,3 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of job ``name``."""
     return f"{shared_dir(spark)}/stowage-runs/{name}-{uuid.uuid4().hex}"
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by ``run_dir`` in this run; any other path is
+    refused."""
+    runs = f"{shared_dir(spark)}/stowage-runs/"
+    if not path.startswith(runs):
+        raise ValueError(f"not a run folder of this session: {path}")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
