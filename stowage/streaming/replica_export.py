@@ -79,7 +79,8 @@ class DailyExportWriter:
         days = Observation()
         partials = _partials(batch).observe(days, F.collect_set("snapshot_date").alias("days"))
         (
-            partials.write.mode("overwrite")
+            partials.hint("rebalance", "snapshot_date")
+            .write.mode("overwrite")
             .partitionBy("snapshot_date")
             .parquet(f"{self.staging}/batch={batch_id}")
         )
