@@ -31,7 +31,13 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as CSV part files with a header, replacing ``path``."""
+    """Write ``df`` as CSV part files with a header, replacing ``path``.
+
+    With ``partition_by``, rows are rebalanced by those columns first, so
+    adaptive execution writes few files per folder and splits a hot value
+    over several tasks."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
