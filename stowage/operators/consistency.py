@@ -31,16 +31,23 @@ def replica_churn(replicas: DataFrame) -> DataFrame:
     next presence by a window over that copy's days, so no pair of days is
     ever joined.
     """
+    # One shuffle by copy serves both the removal of repeated rows and the
+    # per-copy window: hashing on (site, block) clusters each copy's days.
     copies = (
         replicas.where(
             F.col("snapshot_date").isNotNull()
             & F.col("node_name").isNotNull()
             & F.col("block_name").isNotNull()
         )
-        .groupBy("snapshot_date", F.col("node_name").alias("site"), "block_name")
+        .select("snapshot_date", F.col("node_name").alias("site"), "block_name", "block_bytes")
+        .repartition("site", "block_name")
+        .groupBy("snapshot_date", "site", "block_name")
         .agg(F.max("block_bytes").alias("bytes"))
     )
-    days = rank_rows(copies.select("snapshot_date").distinct(), [F.asc("snapshot_date")], rank_col="day_no")
+    # One row per snapshot day: a small, counted table, broadcast to the copies.
+    days = F.broadcast(
+        rank_rows(copies.select("snapshot_date").distinct(), [F.asc("snapshot_date")], rank_col="day_no")
+    )
     numbered = copies.join(days, "snapshot_date")
     per_copy = Window.partitionBy("site", "block_name").orderBy("day_no")
     marked = numbered.select(
