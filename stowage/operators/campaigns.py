@@ -73,7 +73,8 @@ def campaign_top_sites_zero_filled(pairs: DataFrame) -> DataFrame:
     number ``j + #{i : r_i - i < j}``.  Only those two positions are looked up;
     a position past the last site finds no name.
     """
-    site_no = _site_numbers(pairs)
+    # One row per site: a small, counted table, broadcast to the pairs.
+    site_no = F.broadcast(_site_numbers(pairs))
 
     nonzero = pairs.where(F.col("size") != 0).join(site_no, "site")
     excluded_order = Window.partitionBy("campaign").orderBy("site_no")
