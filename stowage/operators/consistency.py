@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.sites import is_disk_site
-from stowage.operators.ranking import rank_rows
+from stowage.operators.ranking import broadcast_if_bounded, rank_all_rows
 from stowage.sources.tables import CatalogTables
 
 
@@ -44,9 +44,9 @@ def replica_churn(replicas: DataFrame) -> DataFrame:
         .groupBy("snapshot_date", "site", "block_name")
         .agg(F.max("block_bytes").alias("bytes"))
     )
-    # One row per snapshot day: a small, counted table, broadcast to the copies.
-    days = F.broadcast(
-        rank_rows(copies.select("snapshot_date").distinct(), [F.asc("snapshot_date")], rank_col="day_no")
+    # One row per snapshot day; broadcast to the copies once counted small.
+    days = broadcast_if_bounded(
+        rank_all_rows(copies.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
     )
     numbered = copies.join(days, "snapshot_date")
     per_copy = Window.partitionBy("site", "block_name").orderBy("day_no")

@@ -39,9 +39,25 @@ def rank_rows(
     if limit:
         top = df.orderBy(*order).limit(limit)
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    return rank_all_rows(df, order, rank_col)[0]
+
+
+def rank_all_rows(
+    df: DataFrame, order: Sequence[Column], rank_col: str = "rank"
+) -> tuple[DataFrame, bool]:
+    """Rank every row 1.. by ``order``.  Also returns whether the input was
+    found to hold at most ``SINGLE_TASK_ROWS`` rows -- a checked bound that
+    lets a caller broadcast the result."""
     if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    return _rank_all(df, list(order), rank_col)
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order))), True
+    return _rank_all(df, list(order), rank_col), False
+
+
+def broadcast_if_bounded(ranked: tuple[DataFrame, bool]) -> DataFrame:
+    """The ranked table of ``rank_all_rows``, marked for broadcast when its
+    size was checked to be small."""
+    df, bounded = ranked
+    return F.broadcast(df) if bounded else df
 
 
 def _rank_all(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
