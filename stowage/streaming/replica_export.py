@@ -4,11 +4,12 @@ Snapshot rows arrive as files appended to a folder.  Each micro-batch:
 
 1. sums its disk rows per (snapshot_date, site, dataset, creation time,
    group) -- a partial of the daily export;
-2. writes those partials to ``staging/batch=<id>``, partitioned by
-   snapshot_date, replacing any earlier attempt of the same batch, and
-   notes the days it touched while writing;
+2. writes those partials to ``staging/snapshot_date=<day>/batch=<id>``,
+   replacing any earlier attempt of the same batch, and notes the days it
+   touched while writing;
 3. rebuilds the export folder ``OUT/YYYY/MM/DD`` of every day the batch
-   touched from all staged partials of that day.
+   touched from all staged partials of that day (only that day's staging
+   folder is listed, however many batches the stream has run).
 
 The streaming checkpoint records which batches are committed, so a restart
 resumes with the first uncommitted batch.  Replaying a batch rewrites the same
@@ -36,7 +37,7 @@ from stowage.sources.csv_io import dated_path, read_csv, write_all
 
 _KEYS = ["snapshot_date", "node_name", "dataset_name", "replica_time_create", "br_user_group_id"]
 
-# Staged partials as laid out under the staging folder (batch and day are
+# Staged partials as laid out under the staging folder (day and batch are
 # folder names).
 _STAGED = T.StructType(
     [
@@ -77,12 +78,19 @@ class DailyExportWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         days = Observation()
-        partials = _partials(batch).observe(days, F.collect_set("snapshot_date").alias("days"))
+        partials = (
+            _partials(batch)
+            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .observe(days, F.collect_set("snapshot_date").alias("days"))
+        )
+        # Dynamic overwrite replaces exactly this batch's (day, batch) folders,
+        # so a replayed batch leaves one copy of its partials.
         (
             partials.hint("rebalance", "snapshot_date")
             .write.mode("overwrite")
-            .partitionBy("snapshot_date")
-            .parquet(f"{self.staging}/batch={batch_id}")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date", "batch")
+            .parquet(self.staging)
         )
         touched = sorted(d for d in days.get["days"] if d is not None)
         if touched:
@@ -90,10 +98,12 @@ class DailyExportWriter:
 
     def day_job(self, spark: SparkSession, day: _dt.date) -> tuple[DataFrame, str]:
         """One day's export rows, from every staged partial of that day, and
-        the folder they replace."""
-        all_partials = spark.read.schema(_STAGED).parquet(self.staging)
-        day_partials = all_partials.where(F.col("snapshot_date") == F.lit(day)).select(
-            *_KEYS, "size"
+        the folder they replace.  Only that day's staging folder is listed."""
+        day_partials = (
+            spark.read.schema(_STAGED)
+            .option("basePath", self.staging)
+            .parquet(f"{self.staging}/snapshot_date={day.isoformat()}")
+            .select(*_KEYS, "size")
         )
         return _export_of(day_partials), dated_path(self.out, day)
 
