@@ -127,8 +127,12 @@ def site_campaign_count_estimate(replicas: DataFrame, relative_error: float = 0.
     map-side per site without shuffling (site, campaign) pairs.
 
     The sketch is sized for a standard error of a fifth of the allowed
-    relative error, so an estimate beyond that error is a five-sigma event.
-    Sketches ignore row order and repeated rows.
+    relative error, so an estimate beyond that error is a five-sigma event
+    (at the default 5% error: 2^14 registers, about 13 KB per site and task).
+    Each task shuffles one sketch per site it saw, whatever the number of
+    campaigns there, so this beats the exact count when sites carry many
+    distinct campaigns (such as per-user campaigns) and loses to it when they
+    carry few.  Sketches ignore row order and repeated rows.
     """
     if not 0 < relative_error < 1:
         raise ValueError("relative_error must lie in (0, 1)")
