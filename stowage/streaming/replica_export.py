@@ -155,5 +155,12 @@ def _source_folder(spark: SparkSession, source: str) -> tuple[str, str | None]:
 
 
 def read_stream_export(spark: SparkSession, out: str) -> DataFrame:
-    """Read every day folder written under ``out`` (``out/YYYY/MM/DD``)."""
-    return read_csv(spark, f"{out.rstrip('/')}/*/*/*", schemas.REPLICA_EXPORT)
+    """Read every day folder written under ``out`` (``out/YYYY/MM/DD``); an
+    export without any day yet reads as an empty table."""
+    pattern = f"{out.rstrip('/')}/*/*/*"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        return spark.createDataFrame([], schemas.REPLICA_EXPORT)
+    return read_csv(spark, pattern, schemas.REPLICA_EXPORT)

@@ -74,3 +74,13 @@ def test_stream_reads_a_table_partitioned_by_day(spark, tmp_path):
     out = str(tmp_path / "out")
     start_replica_export_stream(spark, source, out, str(tmp_path / "ckpt")).awaitTermination()
     assert rows(read_stream_export(spark, out)) == rows(disk_replica_groups(replicas))
+
+
+def test_a_stream_without_rows_reads_as_empty(spark, tmp_path):
+    source = str(tmp_path / "in")
+    spark.createDataFrame([], schemas.REPLICAS).write.parquet(source)
+    out = str(tmp_path / "out")
+    start_replica_export_stream(spark, source, out, str(tmp_path / "ckpt")).awaitTermination()
+    empty = read_stream_export(spark, out)
+    assert empty.columns == ["date", "site", "dataset", "size", "replica_date", "groupid"]
+    assert empty.count() == 0
