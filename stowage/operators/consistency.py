@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.sites import is_disk_site
@@ -26,61 +26,85 @@ def replica_churn(replicas: DataFrame) -> DataFrame:
     A copy is one (site, block) present on a day; repeated rows are one copy.
     ``appeared`` counts copies present that day but not on the previous
     snapshot day in the input, ``disappeared`` copies present on the previous
-    snapshot day but not that day (with that day's bytes).  Days are numbered
-    once; each copy's presence is then compared with its own previous and
-    next presence by a window over that copy's days, so no pair of days is
-    ever joined.
+    snapshot day but not that day (with that day's bytes).
+
+    Days are numbered once (a small, counted table broadcast to the rows).
+    Each copy's (day, bytes) pairs are then gathered into one sorted array --
+    at most one entry per day -- with map-side combining, so repeated rows
+    are merged before the single shuffle by (site, block); each entry is
+    turned into an arrival event on its day and, when the copy is absent the
+    next day, a departure event on that day; one aggregation per (day, site)
+    sums both.  No pair of days is ever joined.
     """
-    # One shuffle by copy serves both the removal of repeated rows and the
-    # per-copy window: hashing on (site, block) clusters each copy's days.
-    copies = (
-        replicas.where(
-            F.col("snapshot_date").isNotNull()
-            & F.col("node_name").isNotNull()
-            & F.col("block_name").isNotNull()
-        )
-        .select("snapshot_date", F.col("node_name").alias("site"), "block_name", "block_bytes")
-        .repartition("site", "block_name")
-        .groupBy("snapshot_date", "site", "block_name")
-        .agg(F.max("block_bytes").alias("bytes"))
-    )
-    # One row per snapshot day; broadcast to the copies once counted small.
+    rows = replicas.where(
+        F.col("snapshot_date").isNotNull()
+        & F.col("node_name").isNotNull()
+        & F.col("block_name").isNotNull()
+    ).select("snapshot_date", F.col("node_name").alias("site"), "block_name", "block_bytes")
     days = broadcast_if_bounded(
-        rank_all_rows(copies.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
-    )
-    numbered = copies.join(days, "snapshot_date")
-    per_copy = Window.partitionBy("site", "block_name").orderBy("day_no")
-    marked = numbered.select(
-        "site",
-        "day_no",
-        "bytes",
-        (F.coalesce(F.lag("day_no").over(per_copy), F.lit(0)) != F.col("day_no") - 1).alias("is_new"),
-        (F.coalesce(F.lead("day_no").over(per_copy), F.lit(0)) != F.col("day_no") + 1).alias("is_last"),
-    )
-    arrivals = marked.groupBy("day_no", "site").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_if("is_new").alias("appeared"),
-        F.sum(F.when(F.col("is_new"), F.col("bytes"))).alias("appeared_bytes"),
-    )
-    departures = (
-        marked.where("is_last")
-        .select((F.col("day_no") + 1).alias("day_no"), "site", "bytes")
+        rank_all_rows(rows.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
+    )
+    seen = (
+        rows.join(days, "snapshot_date")
+        .groupBy("site", "block_name")
+        .agg(F.array_sort(F.collect_set(F.struct("day_no", "block_bytes"))).alias("seen"))
+    )
+    # Keep one entry per day (the largest bytes when repeated rows disagree).
+    one_per_day = F.filter(
+        F.col("seen"),
+        lambda x, i: F.coalesce(F.get(F.col("seen"), i + 1)["day_no"] != x["day_no"], F.lit(True)),
+    )
+    def events(x, i):
+        """A copy's arrival on its day, and its departure on the next day
+        when it is absent then."""
+        days_ = F.col("days")
+        previous = F.coalesce(F.get(days_, i - 1)["day_no"], F.lit(0))
+        following = F.coalesce(F.get(days_, i + 1)["day_no"], F.lit(0))
+        is_new = previous != x["day_no"] - 1
+        is_last = following != x["day_no"] + 1
+        arrival = F.struct(
+            x["day_no"].alias("day_no"),
+            F.lit(1).alias("present"),
+            is_new.cast("int").alias("new"),
+            F.when(is_new, x["block_bytes"]).alias("new_bytes"),
+            F.lit(0).alias("gone"),
+            F.lit(None).cast("bigint").alias("gone_bytes"),
+        )
+        departure = F.struct(
+            (x["day_no"] + 1).alias("day_no"),
+            F.lit(0).alias("present"),
+            F.lit(0).alias("new"),
+            F.lit(None).cast("bigint").alias("new_bytes"),
+            F.lit(1).alias("gone"),
+            x["block_bytes"].alias("gone_bytes"),
+        )
+        return F.when(is_last, F.array(arrival, departure)).otherwise(F.array(arrival))
+
+    per_copy = seen.select("site", one_per_day.alias("days"))
+    per_day = (
+        per_copy.select("site", F.explode(F.flatten(F.transform(F.col("days"), events))).alias("e"))
+        .select("site", "e.*")
         .groupBy("day_no", "site")
-        .agg(F.count(F.lit(1)).alias("disappeared"), F.sum("bytes").alias("disappeared_bytes"))
+        .agg(
+            F.sum("present").cast("bigint").alias("copies"),
+            F.sum("new").cast("bigint").alias("appeared"),
+            F.sum("new_bytes").alias("appeared_bytes"),
+            F.sum("gone").cast("bigint").alias("disappeared"),
+            F.sum("gone_bytes").alias("disappeared_bytes"),
+        )
     )
     zero = F.lit(0).cast("bigint")
     # Joining the day numbers back drops departures after the last day.
     return (
-        arrivals.join(departures, ["day_no", "site"], "full")
-        .where(F.col("day_no") > 1)
+        per_day.where(F.col("day_no") > 1)
         .join(days, "day_no")
         .select(
             "snapshot_date",
             "site",
-            F.coalesce("copies", zero).alias("copies"),
-            F.coalesce("appeared", zero).alias("appeared"),
+            "copies",
+            "appeared",
             F.coalesce("appeared_bytes", zero).alias("appeared_bytes"),
-            F.coalesce("disappeared", zero).alias("disappeared"),
+            "disappeared",
             F.coalesce("disappeared_bytes", zero).alias("disappeared_bytes"),
         )
     )
