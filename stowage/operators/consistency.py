@@ -115,13 +115,10 @@ def stale_block_records(cat: CatalogTables) -> DataFrame:
     recorded_bytes, file_bytes`` for blocks whose recorded file count or
     size differs from their distinct file rows (a file repeated verbatim is
     one file).  Blocks without file rows count as 0 files and 0 bytes."""
-    # One shuffle by block serves both the removal of repeated file rows and
-    # the per-block sums.
-    distinct_files = (
-        cat.files.select("instance", "f_block_id", "f_file_id", "f_file_size")
-        .repartition("instance", "f_block_id")
-        .dropDuplicates(["instance", "f_block_id", "f_file_id"])
-    )
+    # Repeated file rows are merged map-side before anything is shuffled.
+    distinct_files = cat.files.select(
+        "instance", "f_block_id", "f_file_id", "f_file_size"
+    ).dropDuplicates(["instance", "f_block_id", "f_file_id"])
     per_block = distinct_files.groupBy("instance", F.col("f_block_id").alias("block_id")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("f_file_size").alias("file_bytes")
     )
@@ -153,14 +150,12 @@ def replica_block_mismatch(replicas: DataFrame, cat: CatalogTables) -> DataFrame
     catalog_bytes`` for replica copies whose reported file count or bytes
     differ from the catalog's record of the same block (matched by name in
     every instance that has it).  Repeated replica rows are one copy."""
-    # One shuffle by block name serves both the removal of repeated rows and
-    # the join with the catalog's blocks.
+    # Repeated rows are merged map-side before anything is shuffled.
     copies = (
         replicas.where(F.col("node_name").isNotNull() & F.col("block_name").isNotNull())
         .select(
             F.col("node_name").alias("site"), "block_name", "block_files", "block_bytes"
         )
-        .repartition("block_name")
         .dropDuplicates()
     )
     blocks = cat.blocks.select(
@@ -214,8 +209,7 @@ def dataset_disk_copies(replicas: DataFrame, cat: CatalogTables) -> DataFrame:
         .distinct()
     )
     per_dataset = catalog_blocks.groupBy("dataset").agg(F.count(F.lit(1)).alias("blocks"))
-    # One shuffle by (dataset, block) serves both the removal of repeated
-    # rows and the join with the catalog's blocks.
+    # Repeated rows are merged map-side before anything is shuffled.
     held = (
         replicas.where(is_disk_site("node_name"))
         .select(
@@ -223,7 +217,6 @@ def dataset_disk_copies(replicas: DataFrame, cat: CatalogTables) -> DataFrame:
             F.col("dataset_name").alias("dataset"),
             "block_name",
         )
-        .repartition("dataset", "block_name")
         .distinct()
         .join(catalog_blocks, ["dataset", "block_name"])
         .groupBy("dataset", "site")
