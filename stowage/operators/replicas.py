@@ -91,29 +91,33 @@ def dataset_replica_size(replicas: DataFrame) -> DataFrame:
 
 
 def campaign_bytes_by_site(replicas: DataFrame) -> DataFrame:
-    """``campaign, site, size`` for every (campaign, site) with rows, including
-    a NULL site; rows without a campaign are dropped.  The result is small (one
-    row per campaign and site) and feeds both per-site and per-campaign sums."""
+    """``campaign, site, size`` for every (campaign, site) with rows.  Rows
+    without a campaign or a site keep a NULL in that key, so the result
+    (one row per campaign and site, small) also knows every site seen; the
+    per-campaign operators below drop the NULL groups."""
     return (
         replicas.select(
             campaign_of("dataset_name").alias("campaign"),
             F.col("node_name").alias("site"),
             "block_bytes",
         )
-        .where(F.col("campaign").isNotNull())
         .groupBy("campaign", "site")
         .agg(F.sum("block_bytes").alias("size"))
     )
 
 
 def campaign_site_size(site_bytes: DataFrame) -> DataFrame:
-    """``campaign, site, size`` for named sites only."""
-    return site_bytes.where(F.col("site").isNotNull())
+    """``campaign, site, size`` for named sites and campaigns only."""
+    return site_bytes.where(F.col("campaign").isNotNull() & F.col("site").isNotNull())
 
 
 def campaign_physical_size(site_bytes: DataFrame) -> DataFrame:
     """``campaign, phedex_size``: replica bytes per campaign over all sites."""
-    return site_bytes.groupBy("campaign").agg(F.sum("size").alias("phedex_size"))
+    return (
+        site_bytes.where(F.col("campaign").isNotNull())
+        .groupBy("campaign")
+        .agg(F.sum("size").alias("phedex_size"))
+    )
 
 
 def site_campaign_count(pairs: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class CampaignInputs:
     """The per-campaign inputs shared by every campaign query of one day."""
 
     logical: DataFrame  # campaign, dbs_size
-    site_bytes: DataFrame  # campaign, site (may be NULL), size
+    site_bytes: DataFrame  # campaign (may be NULL), site (may be NULL), size
     pairs: DataFrame  # campaign, site, size for named sites
     physical: DataFrame  # campaign, phedex_size
     sites: DataFrame  # site: every named site in the day's rows
@@ -74,13 +74,8 @@ class CampaignInputs:
 def campaign_inputs(tables: Tables, day=DEFAULT_DAY, instances=None) -> CampaignInputs:
     d = parse_day(day)
     logical = campaign_logical_size(tables.catalog(normalize_instances(instances)))
-    replicas = tables.replicas_on(d)
-    site_bytes = campaign_bytes_by_site(replicas)
-    sites = (
-        replicas.select(F.col("node_name").alias("site"))
-        .where(F.col("site").isNotNull())
-        .distinct()
-    )
+    site_bytes = campaign_bytes_by_site(tables.replicas_on(d))
+    sites = site_bytes.where(F.col("site").isNotNull()).select("site").distinct()
     return CampaignInputs(
         logical=logical,
         site_bytes=site_bytes,
