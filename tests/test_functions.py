@@ -150,3 +150,21 @@ def test_instance_checks():
     for bad in ["PHYS04", "", "global "]:
         with pytest.raises(ValueError):
             normalize_instance(bad)
+
+
+def test_name_pieces_and_sites_match_plain_python_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["/", "/", "a", "B", "_MSS", "_Buffer", "_Export", "_mss", " ", "é", "-", ".", "*", "\\\\"]
+    # Made-up names: random mixes of separators, suffixes and odd characters.
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(300)]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    rows = df.select(
+        "x", primary_of("x"), campaign_of("x"), tier_of("x"), is_disk_site("x").alias("disk")
+    ).collect()
+    for r in rows:
+        pieces = r.x.split("/")
+        want = tuple(pieces[i] if i < len(pieces) else None for i in (1, 2, 3))
+        assert tuple(r[1:4]) == want, r.x
+        assert r.disk == (not r.x.endswith(("_MSS", "_Buffer", "_Export"))), r.x
