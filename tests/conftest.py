@@ -22,15 +22,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="stowage-tests-")
+    # The checkpoint folder comes from the Spark configuration when one is
+    # set; otherwise the library creates a local one (see stowage.sources).
     session = (
         SparkSession.builder.master("local[4]")
         .appName("stowage-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
