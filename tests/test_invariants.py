@@ -106,3 +106,13 @@ def test_ranking_all_rows_matches_a_window(spark, sf001, monkeypatch):
     assert sorted(map(tuple, top.collect())) == sorted(
         map(tuple, expected.where(F.col("rank") <= 5).collect())
     )
+
+
+def test_all_instance_export_equals_the_per_instance_exports(spark, sf001, odd_tables):
+    for tables in (sf001, odd_tables):
+        combined = sorted(map(tuple, Q.catalog_export_all_instances(spark, tables).collect()), key=repr)
+        separate = []
+        for instance in ("GLOBAL", "PHYS01", "PHYS02", "PHYS03"):
+            rows = Q.catalog_export(spark, tables, instance=instance).collect()
+            separate += [(instance, *tuple(r)) for r in rows]
+        assert combined == sorted(separate, key=repr)
