@@ -116,3 +116,11 @@ def test_all_instance_export_equals_the_per_instance_exports(spark, sf001, odd_t
             rows = Q.catalog_export(spark, tables, instance=instance).collect()
             separate += [(instance, *tuple(r)) for r in rows]
         assert combined == sorted(separate, key=repr)
+
+
+def test_leaderboards_are_taken_from_the_profile(spark, sf001):
+    profile = {tuple(r) for r in Q.campaign_export(spark, sf001).collect()}
+    for query in (Q.top_campaigns_physical, Q.top_campaigns_logical):
+        board = query(spark, sf001).drop("rank").collect()
+        assert len(board) == min(100, len(profile))
+        assert {tuple(r) for r in board} <= profile
