@@ -7,6 +7,8 @@
 * Replica block mismatches: replica copies whose reported size disagrees
   with the catalog's record of the block.
 * Disk copies: how many disk sites hold every block of a dataset.
+* Campaign size change: each campaign's replica bytes against the previous
+  snapshot day.
 """
 
 from __future__ import annotations
@@ -233,3 +235,32 @@ def dataset_disk_copies(replicas: DataFrame, cat: CatalogTables) -> DataFrame:
         F.coalesce("complete_disk_copies", zero).alias("complete_disk_copies"),
         F.coalesce("partial_disk_sites", zero).alias("partial_disk_sites"),
     )
+
+
+def campaign_size_change(daily: DataFrame) -> DataFrame:
+    """``snapshot_date, campaign, phedex_size, previous_size, change`` per
+    snapshot day after the first and campaign present that day or the
+    previous snapshot day; a campaign absent on one of the two days counts
+    0 bytes there.
+
+    ``daily`` holds ``snapshot_date, campaign, phedex_size`` (one row per day
+    and campaign).  Days are numbered once and each day's sums are matched
+    with the previous day's by an equi-join on the day number.
+    """
+    days = broadcast_if_bounded(
+        rank_all_rows(daily.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
+    )
+    numbered = daily.join(days, "snapshot_date").select("day_no", "campaign", "phedex_size")
+    previous = numbered.select(
+        (F.col("day_no") + 1).alias("day_no"), "campaign", F.col("phedex_size").alias("previous_size")
+    )
+    zero = F.lit(0).cast("bigint")
+    paired = numbered.join(previous, ["day_no", "campaign"], "full").where(F.col("day_no") > 1)
+    # Joining the day numbers back drops the day after the last one.
+    return paired.join(days, "day_no").select(
+        "snapshot_date",
+        "campaign",
+        F.coalesce("phedex_size", zero).alias("phedex_size"),
+        F.coalesce("previous_size", zero).alias("previous_size"),
+        (F.coalesce("phedex_size", zero) - F.coalesce("previous_size", zero)).alias("change"),
+    )

@@ -278,6 +278,15 @@ def dataset_disk_copies(spark, tables_dir, day=DEFAULT_DAY, instance=DEFAULT_INS
     return consistency.dataset_disk_copies(tables.replicas_on(d), cat)
 
 
+def campaign_size_change(spark, tables_dir, first=None, last=None) -> DataFrame:
+    """Each campaign's replica bytes against the previous snapshot day, for
+    every day of a range after its first (default: every day in the table)."""
+    tables = _tables(spark, tables_dir)
+    lo, hi = _snapshot_span(tables, first, last)
+    daily = P.campaign_daily_size(tables.replicas(lo, hi))
+    return consistency.campaign_size_change(daily.select("snapshot_date", "campaign", "phedex_size"))
+
+
 # -- campaigns ---------------------------------------------------------------
 
 
