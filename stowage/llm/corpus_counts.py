@@ -21,12 +21,20 @@ from stowage.llm.text_arrays import packed, unpacked
 BLOCK_BYTES = 12 << 20
 
 
+def leading_bits(one_block: int, n_blocks: int) -> np.uint64:
+    """Mask that keeps so many leading bits of a key for a single block, and one
+    more each time the blocks double, so that different keys stay apart equally
+    well at every size of the corpus."""
+    return np.uint64((1 << 64) - (1 << max(1, 64 - one_block - (n_blocks - 1).bit_length())))
+
+
 class Totals:
     """Corpus totals of a block's keys, in their order, and over all words:
     how many there are, how many different ones, and how many occur once and twice."""
 
     def __init__(self, answers: pa.Table):
         rows = sorted(answers.select(["part", "totals", "words"]).to_pylist(), key=lambda r: r["part"])
+        self.n_blocks = len(rows)
         self.counts = np.concatenate([unpacked(r["totals"]) for r in rows]).astype(np.int64)
         self.n, self.different, self.once, self.twice = np.sum([r["words"] for r in rows], axis=0).tolist()
 
@@ -35,15 +43,15 @@ def with_corpus_counts(
     docs: DataFrame,
     text: str,
     columns: dict[str, str],
-    keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    keys_of: Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray]],
     finish: Callable[[pa.Table, Totals], pa.Table],
     schema: str,
 ) -> DataFrame:
     """What `finish` makes of each block of documents and its totals.
 
     A block is a table of `text` (no nulls) and `columns` (name: expression).
-    `keys_of` gives its ascending different keys and how often it counts each;
-    odd keys stand for words.  `finish` has to find the same keys in the block.
+    `keys_of` gets it with the number of blocks and gives its ascending different
+    keys and how often it counts each; odd keys stand for words.  `finish` has to find the same keys in the block.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     n = max(1, -(-size // BLOCK_BYTES))
@@ -52,7 +60,7 @@ def with_corpus_counts(
     edges = np.array([(i << 64) // n for i in range(1, n)], np.uint64)
 
     def send(block: pa.Table) -> pa.Table:
-        keys, counts = keys_of(block)
+        keys, counts = keys_of(block, n)
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
         parts = [(keys[a:b], counts[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return pa.table(

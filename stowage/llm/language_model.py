@@ -18,18 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.llm.corpus_counts import Totals, with_corpus_counts
+from stowage.llm.corpus_counts import Totals, leading_bits, with_corpus_counts
 from stowage.llm.text_arrays import mixed, ngrams, slices, words
 
 ORDER = 2
 STRENGTH = 60.0
 
 END = mixed(np.array([0xE0D], np.uint64))[0]
-#: n-grams are told apart by their first 48 bits, words by all 64.
-_KEPT = np.uint64(0xFFFFFFFFFFFF0000)
+#: Bits that tell the n-grams of one block apart; words have all 64.
+GRAM_BITS = 42
 
 
-def token_grams(block: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def token_grams(block: pa.Table, n_blocks: int, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the n-grams that start at each token, by n, and the texts' bounds
     in tokens.  Each text ends with END; n-grams that leave their text are 0."""
     hashes, sizes = [], []
@@ -43,22 +43,22 @@ def token_grams(block: pa.Table, order: int) -> tuple[list[np.ndarray], np.ndarr
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(tokens))  # tokens to the text's end
     for n in range(2, order + 1):
         gram = np.zeros(len(tokens), np.uint64)
-        whole = ngrams(tokens, n) & _KEPT
+        whole = ngrams(tokens, n) & leading_bits(GRAM_BITS, n_blocks)
         gram[: len(whole)] = whole
         gram[left < n] = 0
         grams.append(gram)
     return grams, bounds
 
 
-def gram_counts(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
-    grams, bounds = token_grams(block, order)
+def gram_counts(block: pa.Table, n_blocks: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    grams, bounds = token_grams(block, n_blocks, order)
     learn = np.repeat(block["learn"].to_numpy(), np.diff(bounds))
     keys, at = np.unique(np.concatenate(grams), return_inverse=True)
     return keys, np.bincount(at, np.tile(learn, order), len(keys))
 
 
 def score_block(block: pa.Table, totals: Totals, order: int, strength: float) -> pa.Table:
-    grams, bounds = token_grams(block, order)
+    grams, bounds = token_grams(block, totals.n_blocks, order)
     _, first, at = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
     at = at.reshape(order, -1)  # the state or arc of the n-gram that starts at each token
     count = totals.counts

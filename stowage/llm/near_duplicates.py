@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.llm.components import components
-from stowage.llm.corpus_counts import Totals, with_corpus_counts
+from stowage.llm.corpus_counts import Totals, leading_bits, with_corpus_counts
 from stowage.llm.mapped import ROW_KEY, kept, take_copies, with_row_key
 from stowage.llm.text_arrays import mixed, ngrams, slices, words
 
@@ -40,13 +40,13 @@ def shingle_sets(block: pa.Table, n: int) -> list[np.ndarray]:
     return out
 
 
-def shingle_counts(block: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate(shingle_sets(block, n)) & _KEPT, return_counts=True)
+#: Bits that tell the shingles of one block apart where their frequency is
+#: counted.  Two that fall together look more common, which loses no link.
+COUNTED_BITS = 30
 
 
-#: Frequencies are kept by the first 40 bits: a shared one only makes a shingle
-#: look more common, which costs time but loses nothing.
-_KEPT = np.uint64(0xFFFFFFFFFF000000)
+def shingle_counts(block: pa.Table, n_blocks: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate(shingle_sets(block, n)) & leading_bits(COUNTED_BITS, n_blocks), return_counts=True)
 
 
 def profile_block(block: pa.Table, totals: Totals, n: int, percent: int) -> pa.Table:
@@ -54,12 +54,13 @@ def profile_block(block: pa.Table, totals: Totals, n: int, percent: int) -> pa.T
     one, the shingles found elsewhere too, from rare to common, and how many of
     these have to be looked up."""
     sets = shingle_sets(block, n)
-    keys = np.unique(np.concatenate(sets) & _KEPT)
+    counted = leading_bits(COUNTED_BITS, totals.n_blocks)
+    keys = np.unique(np.concatenate(sets) & counted)
     names, shared, first, seen = [], [], [], set()
     for s in sets:
         name = np.array([len(s), np.add.reduce(s, dtype=np.uint64), np.add.reduce(mixed(s), dtype=np.uint64)], np.uint64).tobytes()
         names.append(name if len(s) else None)
-        count = totals.counts[np.searchsorted(keys, s & _KEPT)]
+        count = totals.counts[np.searchsorted(keys, s & counted)]
         # similar sets agree on all but `most` shingles, so on one of the first most + 1
         most = len(s) - -(-percent * len(s) // 100)
         rare = most + 1 - int((count == 1).sum())
@@ -157,27 +158,28 @@ def join_block(block: pa.Table, percent: int) -> pa.Table:
 
 def similar_links(nodes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of (name, n_shingles, shared, n_rare)."""
-    posts = kept(nodes.select("name", F.explode(F.slice("shared", F.lit(1), F.col("n_rare"))).alias("shingle")))
+    pair = "a binary, b binary"
+    rare = F.slice("shared", F.lit(1), F.col("n_rare"))
+    posts = nodes.select("name", F.size("shared").alias("weight"), F.explode(rare).alias("shingle"))
     middle = F.min(F.struct(F.xxhash64("name").alias("draw"), "name"))
     met = posts.groupBy("shingle").agg(middle["name"].alias("region"), F.count("*").alias("n")).filter("n > 1")
-    members = posts.join(met, "shingle").select("region", "name").distinct()
-    members = kept(members.join(nodes.drop("n_rare"), "name"))
-    weight = members.groupBy("region").agg(F.sum(F.size("shared")).alias("weight"))
-    members = members.join(weight, "region")
-    small, large = members.filter(F.col("weight") <= 4 * BLOCK_SHINGLES), members.filter(F.col("weight") > 4 * BLOCK_SHINGLES)
-
-    pair = "a binary, b binary"
+    members = posts.join(met, "shingle").select("region", "name", "weight").distinct()
+    sizes = members.groupBy("region").agg((F.sum("weight") > 4 * BLOCK_SHINGLES).alias("large"))
+    members = kept(members.join(sizes, "region"))
+    # the shingles themselves travel once, when it is known who meets whom
+    sets = nodes.select("name", "n_shingles", "shared")
+    small, large = members.filter("NOT large").join(sets, "name"), members.filter("large").join(sets, "name")
 
     def join(block: pa.Table) -> pa.Table:
         return join_block(block, percent)
 
-    links = small.withColumn("left", F.lit(True)).groupBy("region").applyInArrow(join, pair)
+    links = small.select("region", "name", "n_shingles", "shared", F.lit(True).alias("left")).groupBy("region").applyInArrow(join, pair)
 
     nth = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("name"), "name"))
     pivots = large.withColumn("nth", nth).filter(F.col("nth") <= PIVOTS).groupBy("region")
     pivots = pivots.agg(F.collect_list(F.struct("name", "n_shingles", "shared")).alias("pivots"))
     fields = "region binary, name binary, links array<binary>, cell int, copies array<int>, weight int"
-    placed = kept(large.drop("weight").join(pivots, "region").mapInArrow(partial(place_members, percent=percent), fields))
+    placed = kept(large.select("region", "name", "n_shingles", "shared").join(pivots, "region").mapInArrow(partial(place_members, percent=percent), fields))
     to_pivots = placed.select(F.col("name").alias("a"), F.explode("links").alias("b"))
 
     cell = ["region", "cell"]
@@ -194,7 +196,7 @@ def similar_links(nodes: DataFrame, percent: int) -> DataFrame:
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1))).select(*cell, "left", "right", "name")
 
     both = dealt(copied, "left", "right").withColumn("is_left", F.lit(True)).union(dealt(core, "right", "left").withColumn("is_left", F.lit(False)))
-    both = both.join(nodes.drop("n_rare"), "name").withColumn("part", F.struct(*cell, "left", "right"))
+    both = both.join(sets, "name").withColumn("part", F.struct(*cell, "left", "right"))
     both = both.select("part", "name", "n_shingles", "shared", F.col("is_left").alias("left"))
     return links.union(to_pivots).union(both.groupBy("part").applyInArrow(join, pair))
 
