@@ -13,9 +13,7 @@ Rounding never goes through a double.  A 64-bit byte count divided by 10^12,
 10^15 or 2^50 is exact at the 17 decimal places Spark keeps for that
 quotient (a quotient by 2^50 that is not exactly half-way lies at least
 1.7e-16 from it), so ``round`` on the decimal quotient is exact.  Ratios and
-readable sizes are rounded in exact 64-bit integer arithmetic (``div`` and
-``%``); a ratio whose numerator comes within a factor 100 of the 64-bit limit
-falls back to ``bround`` of an 18-place decimal quotient.
+readable sizes are rounded by the exact remainder of a decimal division.
 """
 
 from __future__ import annotations
@@ -32,34 +30,18 @@ TERA = 10**12
 PETA = 10**15
 PEBI = 2**50
 
-# Magnitudes below this bound are rounded in 64-bit integer arithmetic.
-_FAST_LIMIT = 2**62
-
-
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def _div(a: Column, b: Column) -> Column:
-    """Exact integral division (truncating toward zero)."""
-    return F.call_function("div", a, b)
-
-
-def _within(x: Column, bound: int) -> Column:
-    return (x > -bound) & (x < bound)
-
-
-def _exact_units(num: Column, den: Column, scale: int, half_even: bool) -> Column:
-    """``num * scale / den`` rounded to an integer in 64-bit arithmetic, for
-    ``|num * scale|`` and ``|den|`` below 2^62."""
-    a, b = F.abs(num) * scale, F.abs(den)
-    q, r = _div(a, b), a % b
-    twice = r * 2
-    if half_even:
-        up = (twice > b) | ((twice == b) & (q % 2 == 1))
-    else:
-        up = twice >= b
-    rounded = q + F.when(up, 1).otherwise(0)
+def _half_even(num: Column, den: Column, scale: int) -> Column:
+    """``num * scale / den`` of 64-bit integers, rounded to an integer with
+    halves to even.  Every step is exact: the remainder decides how to round."""
+    a, b = F.abs(num.cast("decimal(20,0)")) * F.lit(Decimal(scale)), F.abs(den.cast("decimal(20,0)"))
+    r = a % b
+    q = ((a - r) / b).cast("decimal(24,0)")
+    up = (r * 2 > b) | ((r * 2 == b) & (q % 2 == 1))
+    rounded = q + F.when(up, F.lit(Decimal(1))).otherwise(F.lit(Decimal(0)))
     return F.when((num < 0) != (den < 0), -rounded).otherwise(rounded)
 
 
@@ -81,11 +63,8 @@ def ratio(num, den, digits: int = 2) -> Column:
     """``num / den`` as true division, rounded half to even; NULL when ``den``
     is 0 or NULL."""
     num, den = _col(num).cast("bigint"), _col(den).cast("bigint")
-    scale = 10**digits
-    small = _within(num, _FAST_LIMIT // scale) & _within(den, _FAST_LIMIT)
-    exact = _exact_units(num, den, scale, half_even=True) / F.lit(float(scale))
-    wide = F.bround(num.cast("decimal(20,0)") / den.cast("decimal(20,0)"), digits)
-    return F.when(den != 0, F.when(small, exact).otherwise(wide.cast("double")))
+    den = F.nullif(den, F.lit(0).cast("bigint"))
+    return (_half_even(num, den, 10**digits) / F.lit(Decimal(10**digits))).cast("double")
 
 
 def terabytes(size, digits: int = 1) -> Column:
@@ -109,21 +88,18 @@ def with_readable_size(df: DataFrame, size: str, out: str, units=READABLE_UNITS)
     The number of 1024 steps and the divisor are computed once as columns of
     their own, so the exact rounding refers to them instead of repeating
     their expressions.  A 64-bit size needs at most six divisions, so the
-    divisor ``1024**steps`` fits in 64 bits.  Tenths are rounded in 64-bit
-    arithmetic below 2^62 / 10 bytes and in decimals above.
+    divisor ``1024**steps`` fits in 64 bits.
     """
     value = F.col(size).cast("bigint")
     powers = [j for j in range(1, len(units)) if 1024**j < 2**63]
     steps = F.lit(0)
     for j in powers:
-        steps = steps + F.when(~_within(F.col("_value"), 1024**j), 1).otherwise(0)
+        steps = steps + F.when((F.col("_value") >= 1024**j) | (F.col("_value") <= -(1024**j)), 1).otherwise(0)
     divisor = F.lit(1).cast("bigint")
     for j in powers:
         divisor = F.when(F.col("_steps") == j, F.lit(1024**j).cast("bigint")).otherwise(divisor)
     v, d = F.col("_value"), F.col("_divisor")
-    exact = _exact_units(v, d, 10, half_even=True)
-    wide = F.bround(v.cast("decimal(20,0)") * 10 / d.cast("decimal(20,0)"), 0).cast("decimal(21,0)")
-    tenths = F.when(_within(v, _FAST_LIMIT // 10), exact.cast("decimal(21,0)")).otherwise(wide)
+    tenths = _half_even(v, d, 10)
     text = (tenths / F.lit(Decimal(10))).cast("decimal(21,1)").cast("string")
     unit = F.element_at(F.array(*[F.lit(u) for u in units]), F.col("_steps") + 1)
     return (

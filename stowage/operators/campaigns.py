@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.names import campaign_of, tier_of
 from stowage.functions.units import ratio
-from stowage.operators.ranking import broadcast_if_bounded, rank_all_rows
+from stowage.operators.ranking import number_rows
 
 
 def reconcile_campaigns(logical: DataFrame, physical: DataFrame) -> DataFrame:
@@ -73,7 +73,6 @@ def campaign_top_sites_zero_filled(pairs: DataFrame) -> DataFrame:
     number ``j + #{i : r_i - i < j}``.  Only those two positions are looked up;
     a position past the last site finds no name.
     """
-    # One row per site; broadcast to the pairs once counted small.
     site_no = _site_numbers(pairs)
 
     nonzero = pairs.where(F.col("size") != 0).join(site_no, "site")
@@ -157,10 +156,8 @@ def campaign_top_sites_zero_filled(pairs: DataFrame) -> DataFrame:
 def _site_numbers(pairs: DataFrame) -> DataFrame:
     """``site, site_no``: the day's distinct sites numbered 1.. by name."""
     sites = pairs.select("site").distinct()
-    numbered, bounded = rank_all_rows(sites, [F.asc("site")], rank_col="site_no")
-    return broadcast_if_bounded(
-        (numbered.select("site", F.col("site_no").cast("bigint").alias("site_no")), bounded)
-    )
+    numbered = number_rows(sites, [F.asc("site")], "site_no")
+    return numbered.select("site", F.col("site_no").cast("bigint").alias("site_no"))
 
 
 def campaign_profile(logical: DataFrame, physical: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.sites import is_disk_site
-from stowage.operators.ranking import broadcast_if_bounded, rank_all_rows
+from stowage.operators.ranking import number_rows
 from stowage.sources.tables import CatalogTables
 
 
@@ -43,9 +43,7 @@ def replica_churn(replicas: DataFrame) -> DataFrame:
         & F.col("node_name").isNotNull()
         & F.col("block_name").isNotNull()
     ).select("snapshot_date", F.col("node_name").alias("site"), "block_name", "block_bytes")
-    days = broadcast_if_bounded(
-        rank_all_rows(rows.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
-    )
+    days = number_rows(rows.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
     seen = (
         rows.join(days, "snapshot_date")
         .groupBy("site", "block_name")
@@ -247,9 +245,7 @@ def campaign_size_change(daily: DataFrame) -> DataFrame:
     and campaign).  Days are numbered once and each day's sums are matched
     with the previous day's by an equi-join on the day number.
     """
-    days = broadcast_if_bounded(
-        rank_all_rows(daily.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
-    )
+    days = number_rows(daily.select("snapshot_date").distinct(), [F.asc("snapshot_date")], "day_no")
     numbered = daily.join(days, "snapshot_date").select("day_no", "campaign", "phedex_size")
     previous = numbered.select(
         (F.col("day_no") + 1).alias("day_no"), "campaign", F.col("phedex_size").alias("previous_size")

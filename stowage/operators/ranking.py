@@ -6,13 +6,15 @@ the order is total and ranks are reproducible whatever the partitioning.
 * A top-n ranking (``limit > 0``) sorts with Spark's top-k operator
   (``TakeOrderedAndProject``): each task keeps its own best n rows, and only
   those n rows per task meet in the final step.
-* Ranking all rows (``limit`` 0 or None) first counts them.  Up to
-  ``SINGLE_TASK_ROWS`` rows (a checked bound, like a broadcast threshold) are
-  numbered by one ordered window.  Larger inputs never move into one task:
-  rows are range-partitioned and sorted by the order, each row is numbered
-  within its partition, the numbering is materialised with a checkpoint in
-  the shared checkpoint folder, and per-partition offsets (one row per
-  partition) are added.
+* Ranking all rows of a table that can grow with the data (campaigns, say)
+  never moves them into one task: rows are range-partitioned and sorted by the
+  order, each row is numbered within its partition, the numbering is
+  materialised with a checkpoint in the shared checkpoint folder, and
+  per-partition offsets (one row per partition) are added.
+* ``number_rows`` is for tables with one row per snapshot day, site or storage
+  location; one ordered window numbers them.
+
+The caller picks by what the table is; no row count decides.
 """
 
 from __future__ import annotations
@@ -26,10 +28,6 @@ from stowage.sources.workspace import shared_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
-# Inputs of at most this many rows are ranked in a single task.
-SINGLE_TASK_ROWS = 100_000
-
-
 def rank_rows(
     df: DataFrame, order: Sequence[Column], limit: int | None = None, rank_col: str = "rank"
 ) -> DataFrame:
@@ -39,25 +37,12 @@ def rank_rows(
     if limit:
         top = df.orderBy(*order).limit(limit)
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    return rank_all_rows(df, order, rank_col)[0]
-
-
-def rank_all_rows(
-    df: DataFrame, order: Sequence[Column], rank_col: str = "rank"
-) -> tuple[DataFrame, bool]:
-    """Rank every row 1.. by ``order``.  Also returns whether the input was
-    found to hold at most ``SINGLE_TASK_ROWS`` rows -- a checked bound that
-    lets a caller broadcast the result."""
-    if df.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order))), True
-    return _rank_all(df, list(order), rank_col), False
+    return _rank_all(df, list(order), rank_col)
 
 
-def broadcast_if_bounded(ranked: tuple[DataFrame, bool]) -> DataFrame:
-    """The ranked table of ``rank_all_rows``, marked for broadcast when its
-    size was checked to be small."""
-    df, bounded = ranked
-    return F.broadcast(df) if bounded else df
+def number_rows(df: DataFrame, order: Sequence[Column], number_col: str = "rank") -> DataFrame:
+    """Number the rows 1.. of a table with one row per day, site or location."""
+    return df.withColumn(number_col, F.row_number().over(Window.orderBy(*order)))
 
 
 def _rank_all(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
@@ -81,7 +66,7 @@ def _rank_all(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
     offsets = sizes.select(
         "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
-    return numbered.join(F.broadcast(offsets), "_part").select(
+    return numbered.join(offsets, "_part").select(
         *columns, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col)
     )
 

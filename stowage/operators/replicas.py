@@ -126,6 +126,10 @@ def site_campaign_count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("site").agg(F.count(F.lit(1)).alias("campaign_count"))
 
 
+#: A smaller error would need sketches of several hundred kilobytes per site and task.
+LEAST_RELATIVE_ERROR = 0.02
+
+
 def site_campaign_count_estimate(replicas: DataFrame, relative_error: float = 0.05) -> DataFrame:
     """``site, campaign_count`` estimated with HyperLogLog++ sketches, merged
     map-side per site without shuffling (site, campaign) pairs.
@@ -138,9 +142,9 @@ def site_campaign_count_estimate(replicas: DataFrame, relative_error: float = 0.
     distinct campaigns (such as per-user campaigns) and loses to it when they
     carry few.  Sketches ignore row order and repeated rows.
     """
-    if not 0 < relative_error < 1:
-        raise ValueError("relative_error must lie in (0, 1)")
-    rsd = max(relative_error / 5.0, 0.005)
+    if not LEAST_RELATIVE_ERROR <= relative_error < 1:
+        raise ValueError(f"relative_error must lie in [{LEAST_RELATIVE_ERROR}, 1)")
+    rsd = relative_error / 5.0
     return (
         replicas.select(
             F.col("node_name").alias("site"), campaign_of("dataset_name").alias("campaign")

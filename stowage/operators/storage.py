@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.units import with_readable_size
-from stowage.operators.ranking import rank_rows
+from stowage.operators.ranking import number_rows
 
 TOTAL_LABEL = "Total"
 
@@ -56,7 +56,7 @@ def storage_report(sizes: DataFrame) -> DataFrame:
     )
     rows = sizes.select("stream", "size", F.lit(False).alias("is_total")).unionByName(total)
     order = [F.asc("is_total"), F.desc("size"), F.asc("stream")]
-    ranked = rank_rows(rows, order, rank_col="position")
+    ranked = number_rows(rows, order, "position")
     return with_readable_size(ranked, "size", "readable").select(
         "position", "stream", "size", "readable", "is_total"
     )

@@ -47,7 +47,7 @@ from stowage.plans.replica_export import (
     replica_export_rows,
     read_replica_export,
     write_replica_export,
-    write_replica_export_range,
+    write_replica_export_days,
 )
 from stowage.sources import schemas
 from stowage.sources.csv_io import read_csv, single_csv_file, write_csv
@@ -59,16 +59,15 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def _snapshot_span(tables: Tables, first, last) -> tuple:
-    """The given range, or the first and last snapshot day in the table."""
-    if first is not None and last is not None:
-        return first, last
-    span = tables.table("replicas").agg(
-        F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi")
-    ).first()
-    lo = first if first is not None else span.lo.strftime("%Y%m%d")
-    hi = last if last is not None else span.hi.strftime("%Y%m%d")
-    return lo, hi
+def _replicas_between(tables: Tables, first, last) -> DataFrame:
+    """Replica rows from ``first`` to ``last``; a bound left out is open."""
+    lo = parse_day(first) if first is not None else None
+    hi = parse_day(last) if last is not None else None
+    if lo and hi:
+        return tables.replicas(lo, hi)
+    rows = tables.table("replicas").where(F.col("snapshot_date").isNotNull())
+    rows = rows.where(F.col("snapshot_date") >= F.lit(lo)) if lo else rows
+    return rows.where(F.col("snapshot_date") <= F.lit(hi)) if hi else rows
 
 
 # -- catalog -----------------------------------------------------------------
@@ -159,8 +158,7 @@ def dataset_name_parts(spark, tables_dir) -> DataFrame:
 def replica_snapshot(spark, tables_dir, first=None, last=None) -> DataFrame:
     """Replica rows of a snapshot range (default: every day in the table)."""
     tables = _tables(spark, tables_dir)
-    lo, hi = _snapshot_span(tables, first, last)
-    return tables.replicas(lo, hi)
+    return _replicas_between(tables, first, last)
 
 
 def disk_replicas(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
@@ -187,9 +185,9 @@ def replica_export_range(spark, tables_dir, first=None, last=None, out=None) ->
     """Write the export of every day of a range (default: every day in the
     table), one dated folder per day, and read all of them back."""
     tables = _tables(spark, tables_dir)
-    lo, hi = _snapshot_span(tables, first, last)
+    rows = _replicas_between(tables, first, last)
     out = out or run_dir(spark, "replica_export_range")
-    folders = write_replica_export_range(tables, out, lo, hi)
+    folders = write_replica_export_days(rows, out, first, last)
     if not folders:
         return spark.createDataFrame([], schemas.REPLICA_EXPORT)
     return read_replica_export(spark, folders)
@@ -237,22 +235,19 @@ def site_tier_report(spark, tables_dir, day=DEFAULT_DAY, head=5) -> DataFrame:
 
 def campaign_physical_size_daily(spark, tables_dir, first=None, last=None) -> DataFrame:
     tables = _tables(spark, tables_dir)
-    lo, hi = _snapshot_span(tables, first, last)
-    return P.campaign_daily_size(tables.replicas(lo, hi))
+    return P.campaign_daily_size(_replicas_between(tables, first, last))
 
 
 def site_usage_daily(spark, tables_dir, first=None, last=None) -> DataFrame:
     tables = _tables(spark, tables_dir)
-    lo, hi = _snapshot_span(tables, first, last)
-    return P.site_daily_usage(tables.replicas(lo, hi))
+    return P.site_daily_usage(_replicas_between(tables, first, last))
 
 
 def replica_churn(spark, tables_dir, first=None, last=None) -> DataFrame:
     """Copies appearing and disappearing per site between snapshot days
     (default range: every day in the table)."""
     tables = _tables(spark, tables_dir)
-    lo, hi = _snapshot_span(tables, first, last)
-    return consistency.replica_churn(tables.replicas(lo, hi))
+    return consistency.replica_churn(_replicas_between(tables, first, last))
 
 
 def stale_block_counts(spark, tables_dir, instances=None) -> DataFrame:
@@ -282,8 +277,7 @@ def campaign_size_change(spark, tables_dir, first=None, last=None) -> DataFrame:
     """Each campaign's replica bytes against the previous snapshot day, for
     every day of a range after its first (default: every day in the table)."""
     tables = _tables(spark, tables_dir)
-    lo, hi = _snapshot_span(tables, first, last)
-    daily = P.campaign_daily_size(tables.replicas(lo, hi))
+    daily = P.campaign_daily_size(_replicas_between(tables, first, last))
     return consistency.campaign_size_change(daily.select("snapshot_date", "campaign", "phedex_size"))
 
 

@@ -143,9 +143,9 @@ def site_report_for(tables: Tables, day=DEFAULT_DAY, head: int = 10) -> DataFram
 
 
 def campaign_tier_report_for(
-    tables: Tables, day=DEFAULT_DAY, instance=DEFAULT_INSTANCE, head: int = 20, n=DEFAULT_TOP
+    tables: Tables, day=DEFAULT_DAY, instance=DEFAULT_INSTANCE, head: int = 20
 ) -> DataFrame:
-    return campaign_tier_report(campaign_tier_export_rows(tables, day, instance, n), head)
+    return campaign_tier_report(campaign_tier_export_rows(tables, day, instance, head), head)
 
 
 def site_share_report_for(

@@ -9,7 +9,6 @@ from stowage.sources.csv_io import (
     write_csv,
     write_dated_csv,
 )
-from stowage.sources.listing import file_listing
 from stowage.sources.tables import CatalogTables, Tables
 from stowage.sources.workspace import run_dir, shared_dir
 
@@ -18,7 +17,6 @@ __all__ = [
     "Tables",
     "compact_csv",
     "dated_path",
-    "file_listing",
     "read_csv",
     "run_dir",
     "schemas",

@@ -20,13 +20,20 @@ _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # quoted line breaks keep a file from being split, so files stay moderate
+    "maxRecordsPerFile": "2000000",
 }
 
+# Quoted empty fields are read as this text, unquoted ones as NULL.
+_EMPTY = "\x00"
+
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    "multiLine": "true",
+    "emptyValue": _EMPTY,
 }
 
 
@@ -75,8 +82,13 @@ def write_dated_csv(df: DataFrame, root: str, day: _dt.date) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV part files that each start with a header line."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    """Read CSV part files that each start with a header line.
+
+    Text comes back exactly as written: empty text, NULL and names with line
+    breaks stay apart."""
+    rows = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def compact_csv(spark: SparkSession, parts: str, out: str, schema: T.StructType) -> str:

@@ -1,12 +1,11 @@
-"""Input sources: CSV tables with declared schemas and file listings."""
+"""Input sources: CSV tables with declared schemas."""
 
 from __future__ import annotations
 
 from stowage.operators.campaigns import campaign_top_sites
-from stowage.operators.storage import stream_sizes
 from stowage.plans import queries as Q
 from stowage.plans.campaigns import campaign_inputs
-from stowage.sources import file_listing, schemas, write_csv
+from stowage.sources import schemas, write_csv
 from stowage.sources.tables import Tables
 from tests.golden import write_golden_tables
 
@@ -23,20 +22,3 @@ def test_csv_tables_give_the_same_results(spark, tmp_path):
     assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(
         map(tuple, from_parquet.collect()), key=repr
     )
-
-
-def test_file_listing_measures_folders(spark, tmp_path):
-    root = tmp_path / "store"
-    (root / "logs" / "2017").mkdir(parents=True)
-    (root / "logs_old").mkdir()
-    (root / "logs" / "2017" / "a.json").write_bytes(b"x" * 100)
-    (root / "logs" / "b.json").write_bytes(b"y" * 23)
-    (root / "logs_old" / "c.json").write_bytes(b"z" * 7)
-    listing = file_listing(spark, [str(root)])
-    assert listing.schema.fieldNames() == ["path", "length", "modification_time"]
-    streams = spark.createDataFrame(
-        [("logs", str(root / "logs"), "json"), ("old", str(root / "logs_old"), "json")],
-        schemas.DATA_STREAMS,
-    )
-    sizes = dict(map(tuple, stream_sizes(streams, listing).collect()))
-    assert sizes == {"logs": 123, "old": 7}
