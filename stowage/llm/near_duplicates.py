@@ -42,7 +42,7 @@ def shingle_sets(block: pa.Table, n: int) -> list[np.ndarray]:
 
 #: Bits that tell the shingles of one block apart where their frequency is
 #: counted.  Two that fall together look more common, which loses no link.
-COUNTED_BITS = 30
+COUNTED_BITS = 27
 
 
 def shingle_counts(block: pa.Table, n_blocks: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +179,7 @@ def similar_links(nodes: DataFrame, percent: int) -> DataFrame:
     pivots = large.withColumn("nth", nth).filter(F.col("nth") <= PIVOTS).groupBy("region")
     pivots = pivots.agg(F.collect_list(F.struct("name", "n_shingles", "shared")).alias("pivots"))
     fields = "region binary, name binary, links array<binary>, cell int, copies array<int>, weight int"
-    placed = kept(large.select("region", "name", "n_shingles", "shared").join(pivots, "region").mapInArrow(partial(place_members, percent=percent), fields))
+    placed = large.select("region", "name", "n_shingles", "shared").join(pivots, "region").mapInArrow(partial(place_members, percent=percent), fields)
     to_pivots = placed.select(F.col("name").alias("a"), F.explode("links").alias("b"))
 
     cell = ["region", "cell"]
