@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.llm.mapped import kept
+from stowage.llm.mapped import written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ def components(links: DataFrame) -> DataFrame:
         return moved.filter("a != b").distinct()
 
     # every link leads from the larger node (a) to the smaller one (b)
-    links = kept(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = written(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     digest = [F.count("*"), F.expr("bit_xor(xxhash64(a, b))")]
     before = links.agg(*digest).first()
     while before[0]:
-        links = kept(hung(hung(links, True).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), False))
+        links = written(hung(hung(links, True).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), False))
         now = links.agg(*digest).first()
         if now == before:
             break

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.llm.text_arrays import slices
-from stowage.sources.workspace import shared_dir
+from stowage.sources.workspace import run_dir, shared_dir
 
 
 def map_texts(
@@ -49,6 +49,15 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """As `kept`, but as a compressed table, for many rows of moderate size.
+    Reading it again may deal the rows to other partitions."""
+    path = run_dir(df.sparkSession, "steps")
+    # small row groups, as every task holds one in memory
+    df.write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 #: Column that names a row by its content.
 ROW_KEY = "__row_key"
 

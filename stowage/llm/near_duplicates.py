@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stowage.llm.components import components
 from stowage.llm.corpus_counts import Totals, leading_bits, with_corpus_counts
-from stowage.llm.mapped import ROW_KEY, kept, take_copies, with_row_key
+from stowage.llm.mapped import ROW_KEY, take_copies, with_row_key, written
 from stowage.llm.text_arrays import mixed, ngrams, slices, words
 
 SHINGLE_WORDS = 5
@@ -68,17 +68,20 @@ def profile_block(block: pa.Table, totals: Totals, n: int, percent: int) -> pa.T
             seen.add(name)
             common = count > 1
             order = np.lexsort((s[common], count[common]))
-            shared.append(s[common][order].view(np.int64).tolist())
+            shared.append(s[common][order])
             first.append(min(rare, len(order)))
         else:
             shared.append(None)
             first.append(0)
+    ends = np.cumsum([0, *[0 if s is None else len(s) for s in shared]])
+    no_list = pa.array([s is None for s in shared])
+    shared = np.concatenate([np.zeros(0, np.uint64), *[s for s in shared if s is not None]]).view(np.int64)
     return pa.table(
         {
             "id": block["id"],
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "name": pa.array(names, pa.binary()),
-            "shared": pa.array(shared, pa.list_(pa.int64())),
+            "shared": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shared), mask=no_list),
             "n_rare": pa.array(first, pa.int32()),
         }
     )
@@ -165,7 +168,7 @@ def similar_links(nodes: DataFrame, percent: int) -> DataFrame:
     met = posts.groupBy("shingle").agg(middle["name"].alias("region"), F.count("*").alias("n")).filter("n > 1")
     members = posts.join(met, "shingle").select("region", "name", "weight").distinct()
     sizes = members.groupBy("region").agg((F.sum("weight") > 4 * BLOCK_SHINGLES).alias("large"))
-    members = kept(members.join(sizes, "region"))
+    members = written(members.join(sizes, "region"))
     # the shingles themselves travel once, when it is known who meets whom
     sets = nodes.select("name", "n_shingles", "shared")
     small, large = members.filter("NOT large").join(sets, "name"), members.filter("large").join(sets, "name")
@@ -213,7 +216,7 @@ def near_duplicates(
     always linked; an empty table gives an empty one.
     """
     kind = docs.schema[id].dataType.simpleString()
-    profiles = kept(
+    profiles = written(
         with_corpus_counts(
             docs,
             text,
@@ -223,7 +226,7 @@ def near_duplicates(
             f"id {kind}, n_shingles long, name binary, shared array<long>, n_rare int",
         )
     )
-    nodes = kept(profiles.filter("shared IS NOT NULL").drop("id").dropDuplicates(["name"]))
+    nodes = written(profiles.filter("shared IS NOT NULL").drop("id").dropDuplicates(["name"]))
     roots = components(similar_links(nodes, percent))
     names = profiles.filter("name IS NOT NULL").groupBy("name").agg(F.min("id").alias("least"))
     names = names.join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
