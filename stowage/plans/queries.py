@@ -23,7 +23,7 @@ from stowage.functions.params import (
 )
 from stowage.operators import campaigns as C
 from stowage.operators import catalog as K
-from stowage.operators import consistency
+from stowage.operators import consistency, copies, history
 from stowage.operators import replicas as P
 from stowage.plans import reports as R
 from stowage.plans import runs
@@ -273,6 +273,32 @@ def dataset_disk_copies(spark, tables_dir, day=DEFAULT_DAY, instance=DEFAULT_INS
     return consistency.dataset_disk_copies(tables.replicas_on(d), cat)
 
 
+def site_disk_headroom(spark, tables_dir) -> DataFrame:
+    """Bytes held by each disk site on each snapshot day against its declared
+    capacity."""
+    tables = _tables(spark, tables_dir)
+    return copies.site_disk_headroom(_replicas_between(tables, None, None), tables.table("site_capacities"))
+
+
+def site_loss_impact(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
+    """What would be lost with each site: blocks and bytes no other site has."""
+    return copies.site_loss_impact(_tables(spark, tables_dir).replicas_on(parse_day(day)))
+
+
+def catalog_replica_audit(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
+    """Data that matching by dataset name loses: valid blocks stored nowhere,
+    copies unknown to the catalog, and copies under another dataset name."""
+    tables = _tables(spark, tables_dir)
+    return copies.catalog_replica_audit(tables.replicas_on(parse_day(day)), tables.catalog())
+
+
+def replica_history(spark, tables_dir, out=None) -> DataFrame:
+    """Write the history of every block copy, one row per unchanged stay at a
+    site, and read it back."""
+    rows = _tables(spark, tables_dir).table("replicas")
+    return history.read_history(spark, history.write_history(rows, out or run_dir(spark, "replica_history")))
+
+
 def campaign_size_change(spark, tables_dir, first=None, last=None) -> DataFrame:
     """Each campaign's replica bytes against the previous snapshot day, for
     every day of a range after its first (default: every day in the table)."""

@@ -53,6 +53,12 @@ CATALOG_FILES = _struct(
     ("f_creation_date", _D),
 )
 
+SITE_CAPACITIES = _struct(
+    ("site", _S),
+    ("disk_capacity", _L),
+    ("applies_from", T.DateType()),
+)
+
 REPLICAS = _struct(
     ("snapshot_date", T.DateType()),
     ("node_name", _S),
@@ -84,6 +90,7 @@ TABLES = {
     "blocks": BLOCKS,
     "catalog_files": CATALOG_FILES,
     "replicas": REPLICAS,
+    "site_capacities": SITE_CAPACITIES,
     "data_streams": DATA_STREAMS,
     "stream_files": STREAM_FILES,
 }

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("access_types", "datasets", "blocks", "catalog_files", "replicas", "data_streams", "stream_files")
+TABLES = ("access_types", "datasets", "blocks", "catalog_files", "replicas", "data_streams", "stream_files", "site_capacities")
 
 # DuckDB result type -> Spark simple type name.
 _TYPES = {
