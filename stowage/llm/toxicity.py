@@ -130,7 +130,9 @@ def documents_toxicity(spark, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     known = labels.filter(~held_out & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic")).first()[0] or 0.01
-    toxic = docs.join(known.filter("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    # the fit takes no more toxic texts than this, so their ids can go to the texts
+    confirmed = known.filter("toxic = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOXIC_SAMPLE)
+    toxic = docs.join(F.broadcast(confirmed), "doc_id", "left_semi")
     model = learn_toxicity(toxic, docs.filter(~held_out), min(max(prior, 0.001), 0.9))
     return (
         score_toxicity(docs, model)
