@@ -28,6 +28,24 @@ def leading_bits(one_block: int, n_blocks: int) -> np.uint64:
     return np.uint64((1 << 64) - (1 << max(1, 64 - one_block - (n_blocks - 1).bit_length())))
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending different keys as steps from one to the next.  Words go apart
+    from the rest, so that the bits that the rest lacks can be left out."""
+    word = (keys & np.uint64(1)) == 1
+    rest = keys[~word]
+    used = int(np.bitwise_or.reduce(rest, initial=0))
+    lacking = max(0, (used & -used).bit_length() - 1)
+    steps = [np.diff(k, prepend=np.uint64(0)) for k in (keys[word], rest >> np.uint64(lacking))]
+    return packed(np.concatenate([np.array([len(steps[0]), lacking], np.uint64), *steps]))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    """Inverse of `packed_keys`."""
+    values = unpacked(data)
+    n, lacking = int(values[0]), values[1]
+    return np.sort(np.concatenate([np.cumsum(values[2 : n + 2], dtype=np.uint64), np.cumsum(values[n + 2 :], dtype=np.uint64) << lacking]))
+
+
 class Totals:
     """Corpus totals of a block's keys, in their order, and over all words:
     how many there are, how many different ones, and how many occur once and twice."""
@@ -67,13 +85,13 @@ def with_corpus_counts(
             {
                 "part": pa.array(range(n), pa.int64()),
                 "block": pa.array([block["block"][0].as_py()] * n, pa.int64()),
-                "keys": pa.array([packed(np.diff(k, prepend=np.uint64(0))) for k, _ in parts], pa.binary()),
+                "keys": pa.array([packed_keys(k) for k, _ in parts], pa.binary()),
                 "counts": pa.array([packed(c) for _, c in parts], pa.binary()),
             }
         )
 
     def add(part: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpacked(k.as_py()), dtype=np.uint64) for k in part["keys"]]
+        keys = [unpacked_keys(k.as_py()) for k in part["keys"]]
         different, at = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([unpacked(c.as_py()) for c in part["counts"]])
         total = np.bincount(at, counts, len(different)).astype(np.int64)

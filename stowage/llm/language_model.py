@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stowage.llm.corpus_counts import Totals, leading_bits, with_corpus_counts
 from stowage.llm.text_arrays import mixed, ngrams, slices, words
 
-ORDER = 2
+ORDER = 3
 STRENGTH = 60.0
 
 END = mixed(np.array([0xE0D], np.uint64))[0]
@@ -50,17 +50,36 @@ def token_grams(block: pa.Table, n_blocks: int, order: int) -> tuple[list[np.nda
     return grams, bounds
 
 
+def distinct_keys(grams: list[np.ndarray]) -> np.ndarray:
+    """Ascending different keys, with no more memory than the keys themselves take."""
+    keys = np.concatenate(grams)
+    keys.sort()
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    return keys[new]
+
+
 def gram_counts(block: pa.Table, n_blocks: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     grams, bounds = token_grams(block, n_blocks, order)
     learn = np.repeat(block["learn"].to_numpy(), np.diff(bounds))
-    keys, at = np.unique(np.concatenate(grams), return_inverse=True)
-    return keys, np.bincount(at, np.tile(learn, order), len(keys))
+    keys = distinct_keys(grams)
+    counts = np.zeros(len(keys), np.int64)
+    for gram in grams:
+        learned, times = np.unique(gram[learn], return_counts=True)
+        counts[np.searchsorted(keys, learned)] += times
+    return keys, counts
 
 
 def score_block(block: pa.Table, totals: Totals, order: int, strength: float) -> pa.Table:
     grams, bounds = token_grams(block, totals.n_blocks, order)
-    _, first, at = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
-    at = at.reshape(order, -1)  # the state or arc of the n-gram that starts at each token
+    keys, size = distinct_keys(grams), len(grams[0])
+    at = np.empty((order, size), np.int32)  # the state or arc of the n-gram that starts at each token
+    whole = [gram != 0 for gram in grams]
+    for k in range(order):
+        by_key = np.argsort(grams[k])
+        at[k, by_key] = np.searchsorted(keys, grams[k][by_key])
+        grams[k] = None
+    del keys, by_key
     count = totals.counts
     n, different = totals.n, totals.different
     # Words: a share of each count, as large as words seen once and twice suggest,
@@ -68,10 +87,11 @@ def score_block(block: pa.Table, totals: Totals, order: int, strength: float) ->
     less = totals.once / (totals.once + 2 * totals.twice) if totals.once and totals.twice else 0.5
     chance = np.where(count > 0, (count - less) / max(n, 1), less * different / n if n else 1.0)
     fail = np.log10(strength / (count + strength))
-    size = len(grams[0])
+    first = np.zeros(len(count), np.int32)
     for k in range(1, order):  # arcs of longer states, from those of shorter ones
-        arcs = first[(first >= k * size) & (first < (k + 1) * size)] - k * size
-        arcs = arcs[grams[k][arcs] != 0]
+        arcs = np.flatnonzero(whole[k]).astype(np.int32)
+        first[at[k][arcs]] = arcs  # one place of each is enough
+        arcs = arcs[first[at[k][arcs]] == arcs]
         state, shorter, arc = at[k - 1][arcs], at[k - 1][arcs + 1], at[k][arcs]
         chance[arc] = (count[arc] + strength * chance[shorter]) / (count[state] + strength)
     weight = np.log10(chance)
