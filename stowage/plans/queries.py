@@ -50,7 +50,7 @@ from stowage.plans.replica_export import (
     write_replica_export_days,
 )
 from stowage.sources import schemas
-from stowage.sources.csv_io import read_csv, single_csv_file, write_csv
+from stowage.sources.csv_io import has_line_breaks, read_csv, single_csv_file, write_csv
 from stowage.sources.tables import Tables
 from stowage.sources.workspace import run_dir
 from stowage.streaming.replica_export import read_stream_export, start_replica_export_stream
@@ -218,7 +218,8 @@ def compact_export_csv(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
     base = run_dir(spark, "compact_export")
     folder = write_replica_export(_tables(spark, tables_dir), f"{base}/parts", d)
     merged = compact_replica_export(spark, folder, f"{base}/merged")
-    return read_csv(spark, single_csv_file(spark, merged), schemas.REPLICA_EXPORT)
+    line_breaks = has_line_breaks(read_replica_export(spark, folder))
+    return read_csv(spark, single_csv_file(spark, merged), schemas.REPLICA_EXPORT, line_breaks)
 
 
 def site_totals_report(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:

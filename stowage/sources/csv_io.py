@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.sources.workspace import remove_run_dir, run_dir
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -81,41 +83,82 @@ def write_dated_csv(df: DataFrame, root: str, day: _dt.date) -> str:
     return write_csv(df, dated_path(root, day))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read CSV part files that each start with a header line.
 
     Text comes back exactly as written: empty text, NULL and names with line
-    breaks stay apart."""
-    rows = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    breaks stay apart.  Where no text holds ``line_breaks``, several tasks can
+    share a large file."""
+    rows = spark.read.schema(schema).options(**_READ_OPTIONS | {"multiLine": str(line_breaks).lower()}).csv(path)
     texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
     return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether any text of ``rows`` holds a line break."""
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+    return not rows.filter(F.concat_ws("", *texts).rlike("[\\r\\n]")).isEmpty()
+
+
 def compact_csv(spark: SparkSession, parts: str, out: str, schema: T.StructType) -> str:
     """Merge the part files under ``parts`` into one CSV file with a single
     header line, written as the only part file of folder ``out``.
 
     Each part's own header is dropped by the reader (one header per file),
     so a data line that merely looks like a header is kept.  The input folder
-    is left unchanged.  The single output file is written by one task: that is
-    what a one-file result requires.
+    is left unchanged.  Many tasks read and write the rows, as files without
+    headers; only the bytes of these are then joined one after the other, at
+    any number of rows.
     """
     rows = read_csv(spark, parts, schema)
-    write_csv(rows.coalesce(1), out)
+    staging = run_dir(spark, "compact_csv")
+    try:
+        rows.write.options(**_WRITE_OPTIONS | {"header": "false"}).csv(staging)
+        write_csv(rows.limit(0), out)  # the header line alone
+        _append_files(spark, single_csv_file(spark, out), _part_files(spark, staging))
+    finally:
+        remove_run_dir(spark, staging)
     return out
 
 
-def single_csv_file(spark: SparkSession, folder: str) -> str:
-    """Path of the one data file inside a folder written by ``compact_csv``."""
+def _append_files(spark: SparkSession, first: str, others: list[str]) -> None:
+    """Put the bytes of ``others`` behind those of ``first``, a file written in
+    this run.  Not every file system can append, so a new file takes its place."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    names = [
+    path = jvm.org.apache.hadoop.fs.Path
+    target = path(first)
+    fs = target.getFileSystem(conf)
+    joined = path(target.getParent(), "_joined")  # readers skip this name
+    stream = fs.create(joined, False)
+    try:
+        for name in [first, *others]:
+            source = path(name)
+            data = source.getFileSystem(conf).open(source)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(data, stream, conf, False)
+            finally:
+                data.close()
+    finally:
+        stream.close()
+    fs.delete(target, False)
+    if not fs.rename(joined, target):
+        raise RuntimeError(f"could not put the merged file at {first}")
+
+
+def _part_files(spark: SparkSession, folder: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(
         str(status.getPath().toString())
         for status in fs.listStatus(path)
         if status.getPath().getName().startswith("part-")
-    ]
+    )
+
+
+def single_csv_file(spark: SparkSession, folder: str) -> str:
+    """Path of the one data file inside a folder written by ``compact_csv``."""
+    names = _part_files(spark, folder)
     if len(names) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(names)}")
     return names[0]

@@ -17,7 +17,7 @@ from stowage.plans.replica_export import (
     write_replica_export,
     write_replica_export_range,
 )
-from stowage.sources import schemas
+from stowage.sources import csv_io, schemas
 from stowage.sources.csv_io import read_csv, single_csv_file
 from stowage.sources.tables import Tables
 from tests.golden import FEB27, FEB28, write_golden_tables
@@ -134,6 +134,18 @@ def test_compaction_keeps_a_data_line_that_looks_like_a_header(spark, scratch_di
     ]
 
 
+def test_compaction_merges_more_rows_than_a_part_file_takes(spark, golden, monkeypatch):
+    monkeypatch.setitem(csv_io._WRITE_OPTIONS, "maxRecordsPerFile", "2")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60")
+    try:
+        merged = Q.compact_export_csv(spark, golden)
+        assert len(merged.inputFiles()) == 1
+        assert merged.rdd.getNumPartitions() > 1
+        assert rows(merged) == rows(replica_export_rows(Tables(spark, golden), "20170228"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_catalog_export_replaces_the_folder(spark, golden, scratch_dir):
     tables = Tables(spark, golden)
     write_catalog_export(tables, scratch_dir, "GLOBAL")
