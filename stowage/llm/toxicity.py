@@ -18,13 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.llm.mapped import map_texts
+from stowage.llm.mapped import kept, map_texts
 from stowage.llm.text_arrays import IS_MARK, words
 
 #: Most texts that the driver fits the classifier on, by kind.
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 3_000, 9_000
-#: Words of a sampled text that take part in the fit: those of smallest hash.
-WORDS_PER_TEXT = 2_000
 #: A word needs this many sampled texts to take part.
 LEAST_TEXTS = 5
 
@@ -46,9 +44,28 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text[new], hashes[new]
 
 
-def word_lists(texts: pa.Array, most: int = WORDS_PER_TEXT) -> list:
+def word_lists(texts: pa.Array) -> list:
     text, hashes = distinct_words(texts)
-    return [[hashes[text == i][:most].tobytes() for i in range(len(texts))]]
+    return [[hashes[text == i].tobytes() for i in range(len(texts))]]
+
+
+def text_counts(batches):
+    """How many texts hold each word, by batch of (copies, words)."""
+    for batch in batches:
+        copies, lists = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+        names, at = np.unique(np.frombuffer(b"".join(lists), np.uint64), return_inverse=True)
+        texts = np.bincount(at, np.repeat(copies, [len(x) // 8 for x in lists]), len(names)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(texts)], names=["word", "texts"])
+
+
+def known_words(batches, vocabulary: np.ndarray):
+    """The words of each text that are in the ascending vocabulary."""
+    for batch in batches:
+        lists = [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
+        at = [np.searchsorted(vocabulary, x) for x in lists]
+        ends = np.append(vocabulary, np.uint64(0))
+        known = [x[(i < len(vocabulary)) & (ends[i] == x)].tobytes() for x, i in zip(lists, at, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(known, pa.binary())], names=["copies", "words"])
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300, penalty: float = 4e-4, speed: float = 0.8) -> Classifier:
@@ -102,17 +119,25 @@ def score_texts(texts: pa.Array, model: Classifier) -> list:
 
 def learn_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text") -> Classifier:
     """Fit on the texts of smallest hash, at most TOXIC_SAMPLE and
-    UNLABELLED_SAMPLE of them, so that reruns fit the same ones."""
+    UNLABELLED_SAMPLE of them, so that reruns fit the same ones.  All words that
+    enough of these texts hold take part."""
 
-    def sample(docs: DataFrame, most: int) -> list[np.ndarray]:
+    def sample(docs: DataFrame, most: int) -> DataFrame:
         few = docs.select(F.col(text).alias("text")).withColumn("order", F.xxhash64("text"))
         n = few.count()
         if n > 2 * most:  # leave the rest out before sorting
             few = few.filter(F.pmod("order", F.lit(1 << 20)) < int((1 << 20) * 1.5 * most / n) + 1)
-        lists = map_texts(few, "text", ["order"], "words binary", word_lists)
-        return [np.frombuffer(r["words"], np.uint64) for r in lists.orderBy("order", "words").limit(most).collect()]
-
-    return fit(sample(toxic, TOXIC_SAMPLE), sample(unlabelled, UNLABELLED_SAMPLE), prior)
+        taken = few.select("order").orderBy("order").limit(most).groupBy("order").agg(F.count("*").alias("copies"))
+        texts = few.join(F.broadcast(taken), "order").dropDuplicates(["order"])
+        return kept(map_texts(texts, "text", ["copies"], "words binary", word_lists))
+
+    samples = [sample(toxic, TOXIC_SAMPLE), sample(unlabelled, UNLABELLED_SAMPLE)]
+    least = min(LEAST_TEXTS, samples[0].agg(F.sum("copies")).first()[0] or 0)
+    counts = samples[0].union(samples[1]).mapInArrow(text_counts, "word long, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    frequent = counts.filter(F.col("texts") >= least).select("word").toArrow()["word"].to_numpy()
+    work = partial(known_words, vocabulary=np.sort(frequent.view(np.uint64)))
+    lists = [[np.frombuffer(r["words"], np.uint64) for r in s.mapInArrow(work, s.schema).collect() for _ in range(r["copies"])] for s in samples]
+    return fit(*lists, prior)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
