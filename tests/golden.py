@@ -118,6 +118,7 @@ def write_golden_tables(spark, folder: str, replicas=None) -> str:
         ),
         "data_streams": STREAMS,
         "stream_files": [(p, n, ts) for p, n in STREAM_FILES],
+        "site_capacities": [("T1_US_FNAL_Disk", 10_000, dt.date(2017, 1, 1))],
     }
     for name, rows in tables.items():
         spark.createDataFrame(rows, schemas.TABLES[name]).coalesce(1).write.parquet(
