@@ -23,7 +23,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 _BYTE = np.arange(256, dtype=np.uint8)
 IS_SPACE = (_BYTE == 0x20) | ((_BYTE >= 0x09) & (_BYTE <= 0x0D))
-_LOWER = np.where((_BYTE >= 0x41) & (_BYTE <= 0x5A), _BYTE + 32, _BYTE).astype(np.uint8)
+LOWER = np.where((_BYTE >= 0x41) & (_BYTE <= 0x5A), _BYTE + 32, _BYTE).astype(np.uint8)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -38,13 +38,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 #: Bytes that end a word of letters and digits; characters beyond ASCII count as letters.
-IS_MARK = ~((_LOWER >= 0x61) & (_LOWER <= 0x7A) | (_BYTE >= 0x30) & (_BYTE <= 0x39) | (_BYTE >= 0x80))
+IS_MARK = ~((LOWER >= 0x61) & (LOWER <= 0x7A) | (_BYTE >= 0x30) & (_BYTE <= 0x39) | (_BYTE >= 0x80))
 
 
 def _letters(lower: bool) -> np.ndarray:
     """One random-looking value per byte."""
     value = mixed(np.arange(1, 257, dtype=np.uint64))
-    return value[_LOWER] if lower else value
+    return value[LOWER] if lower else value
 
 
 _LETTERS = {True: _letters(True), False: _letters(False)}
