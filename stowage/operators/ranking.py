@@ -71,6 +71,34 @@ def _rank_all(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
     )
 
 
+def running_total(
+    df: DataFrame, group: str, order: Sequence[Column], amount: str, total_col: str = "before"
+) -> DataFrame:
+    """Add the sum of ``amount`` over the rows of the same ``group`` that come
+    earlier in ``order``.
+
+    A group may hold most rows of a large table: rows are range-partitioned by
+    group and order and fixed with a checkpoint; each partition sums its own
+    rows, and the totals of earlier partitions (one row per partition and
+    group) are added.
+    """
+    shared_dir(df.sparkSession)
+    by = [F.col(group), *order]
+    dealt = df.repartitionByRange(*by).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = (Window.unboundedPreceding, -1)
+    totals = dealt.groupBy(group, "_part").agg(F.sum(amount).alias("_total"))
+    offsets = totals.select(
+        group, "_part", F.sum("_total").over(Window.partitionBy(group).orderBy("_part").rowsBetween(*earlier)).alias("_offset")
+    )
+    own = F.sum(amount).over(Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(*earlier))
+    zero = F.lit(0).cast("bigint")
+    return (
+        dealt.withColumn("_own", own)
+        .join(offsets, [group, "_part"])
+        .select(*df.columns, (F.coalesce("_own", zero) + F.coalesce("_offset", zero)).alias(total_col))
+    )
+
+
 def rank_within(
     df: DataFrame,
     partition: Sequence[str],

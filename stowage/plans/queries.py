@@ -23,7 +23,7 @@ from stowage.functions.params import (
 )
 from stowage.operators import campaigns as C
 from stowage.operators import catalog as K
-from stowage.operators import consistency, copies, history
+from stowage.operators import consistency, copies, history, placement
 from stowage.operators import replicas as P
 from stowage.plans import reports as R
 from stowage.plans import runs
@@ -293,6 +293,22 @@ def catalog_replica_audit(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
     return copies.catalog_replica_audit(tables.replicas_on(parse_day(day)), tables.catalog())
 
 
+def disk_cleanup_plan(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
+    """Surplus block copies to delete so that over-full disk sites fit their
+    capacity again and every block stays readable from disk."""
+    tables, d = _tables(spark, tables_dir), parse_day(day)
+    capacity = placement.disk_capacity(tables.table("site_capacities"), d)
+    return placement.disk_cleanup(placement.block_copies(tables.replicas_on(d)), capacity)
+
+
+def replication_plan(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
+    """A second copy for every block that only one site holds, at disk sites
+    with room."""
+    tables, d = _tables(spark, tables_dir), parse_day(day)
+    capacity = placement.disk_capacity(tables.table("site_capacities"), d)
+    return placement.second_copies(placement.block_copies(tables.replicas_on(d)), capacity)
+
+
 def replica_history(spark, tables_dir, out=None) -> DataFrame:
     """Write the history of every block copy, one row per unchanged stay at a
     site, and read it back."""
