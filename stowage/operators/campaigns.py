@@ -160,26 +160,50 @@ def _site_numbers(pairs: DataFrame) -> DataFrame:
     return numbered.select("site", F.col("site_no").cast("bigint").alias("site_no"))
 
 
-def campaign_profile(logical: DataFrame, physical: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``campaign, dbs_size, phedex_size, sites, mss, mss_name, second_mss,
-    second_mss_name`` for every campaign present in both catalogs (exactly
-    one row each, so the row count is the number of common campaigns)."""
+def campaign_holdings(site_bytes: DataFrame) -> DataFrame:
+    """``campaign, phedex_size, holdings``: each campaign's bytes at all sites
+    and its (site, size) pairs at named ones, largest first, then by name.
+
+    One aggregation gives what profiles and shares need, so they read the
+    replicas once; a campaign has at most one pair per site."""
+    zero = F.lit(0).cast("bigint")
+    pair = F.struct(F.col("size").isNull().alias("unknown"), (zero - F.col("size")).alias("order"), "site", "size")
+    pairs = F.array_sort(F.collect_list(F.when(F.col("site").isNotNull(), pair)))
     return (
-        logical.join(physical, "campaign")
-        .join(campaign_top_sites(pairs), "campaign", "left")
-        .select(
-            "campaign",
-            "dbs_size",
-            "phedex_size",
-            F.coalesce(F.col("sites"), F.lit(0).cast("bigint")).alias("sites"),
-            "mss",
-            "mss_name",
-            "second_mss",
-            "second_mss_name",
-        )
+        site_bytes.where(F.col("campaign").isNotNull())
+        .groupBy("campaign")
+        .agg(F.sum("size").alias("phedex_size"), pairs.alias("pairs"))
+        .select("campaign", "phedex_size", F.transform("pairs", lambda p: F.struct(p["site"].alias("site"), p["size"].alias("size"))).alias("holdings"))
     )
 
 
+def campaign_profile(logical: DataFrame, holdings: DataFrame) -> DataFrame:
+    """``campaign, dbs_size, phedex_size, sites, mss, mss_name, second_mss,
+    second_mss_name, holdings`` for every campaign present in both catalogs
+    (exactly one row each, so the row count is the number of common campaigns)."""
+    first, second = F.get("holdings", F.lit(0)), F.get("holdings", F.lit(1))
+    filled = F.size(F.filter("holdings", lambda h: h["size"] != 0))
+    return logical.join(holdings, "campaign").select(
+        "campaign",
+        "dbs_size",
+        "phedex_size",
+        filled.cast("bigint").alias("sites"),
+        first["size"].alias("mss"),
+        first["site"].alias("mss_name"),
+        second["size"].alias("second_mss"),
+        second["site"].alias("second_mss_name"),
+        "holdings",
+    )
+
+
+def holding_shares(profile: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns with ``campaign, site, size, total, share``, one row
+    per holding of a profile's campaigns, as ``campaign_site_share`` has them."""
+    total = F.aggregate("holdings", F.lit(0).cast("bigint"), lambda t, h: t + F.coalesce(h["size"], F.lit(0).cast("bigint")))
+    rows = profile.select(*keep, "campaign", total.alias("total"), F.inline("holdings"))
+    return rows.withColumn("share", F.try_divide("size", "total").cast("double"))
+
+
 def campaign_site_share(pairs: DataFrame) -> DataFrame:
     """``campaign, site, size, total, share``: each site's share of its
     campaign's bytes; NULL share when the campaign total is 0."""

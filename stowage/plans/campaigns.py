@@ -86,7 +86,8 @@ def campaign_inputs(tables: Tables, day=DEFAULT_DAY, instances=None) -> Campaign
 
 
 def campaign_profile(inputs: CampaignInputs) -> DataFrame:
-    return C.campaign_profile(inputs.logical, inputs.physical, inputs.pairs)
+    """The profile of every campaign, with its ``holdings`` site by site."""
+    return C.campaign_profile(inputs.logical, C.campaign_holdings(inputs.site_bytes))
 
 
 def top_campaigns(profile: DataFrame, by: str, n: int = DEFAULT_TOP) -> DataFrame:
@@ -145,9 +146,9 @@ def campaign_export_jobs(
     dbs_size, with one size column per site) and ``site_campaign_count``
     (the top ``n`` sites by distinct campaigns)."""
     sites = inputs.site_names()
-    profile = campaign_profile(inputs)
+    profile = campaign_profile(inputs).select(*PROFILE_COLUMNS)
     jobs = {
-        "profile": (profile.select(*PROFILE_COLUMNS), f"{out}/profile"),
+        "profile": (profile, f"{out}/profile"),
         "site_campaign_count": (
             top_sites(inputs.pairs, n).orderBy("rank"),
             f"{out}/site_campaign_count",

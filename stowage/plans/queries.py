@@ -392,12 +392,12 @@ def campaign_export(
 
 def top_campaigns_physical(spark, tables_dir, day=DEFAULT_DAY, instances=None, n=DEFAULT_TOP):
     profile = campaign_profile(campaign_inputs(_tables(spark, tables_dir), day, instances))
-    return top_campaigns(profile, "phedex_size", n)
+    return top_campaigns(profile.drop("holdings"), "phedex_size", n)
 
 
 def top_campaigns_logical(spark, tables_dir, day=DEFAULT_DAY, instances=None, n=DEFAULT_TOP):
     profile = campaign_profile(campaign_inputs(_tables(spark, tables_dir), day, instances))
-    return top_campaigns(profile, "dbs_size", n)
+    return top_campaigns(profile.drop("holdings"), "dbs_size", n)
 
 
 def top_sites(spark, tables_dir, day=DEFAULT_DAY, n=DEFAULT_TOP, out=None) -> DataFrame:

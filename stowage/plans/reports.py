@@ -99,23 +99,15 @@ def campaign_tier_report(export: DataFrame, head: int = 20) -> DataFrame:
     )
 
 
-def site_share_report(
-    profile: DataFrame, pairs: DataFrame, head: int = 6, threshold: float = 0.01
-) -> DataFrame:
+def site_share_report(profile: DataFrame, head: int = 6, threshold: float = 0.01) -> DataFrame:
     """Sites above ``threshold`` of the bytes of the ``head`` largest
     campaigns by each ranking; a campaign chosen twice appears under both."""
     chosen = reduce(
         DataFrame.unionByName,
-        [
-            top_campaigns(profile, by, head or None).select(
-                F.lit(name).alias("ranking"), "campaign"
-            )
-            for name, by in RANKINGS
-        ],
+        [top_campaigns(profile, by, head or None).select(F.lit(name).alias("ranking"), "campaign", "holdings") for name, by in RANKINGS],
     )
-    chosen_pairs = pairs.join(chosen.select("campaign").distinct(), "campaign", "left_semi")
-    kept = C.significant_sites(C.campaign_site_share(chosen_pairs), threshold)
-    return chosen.join(kept, "campaign").select("ranking", "campaign", "site", "size", "share")
+    kept = C.significant_sites(C.holding_shares(chosen, "ranking"), threshold)
+    return kept.select("ranking", "campaign", "site", "size", "share")
 
 
 def storage_report(tables: Tables) -> DataFrame:
@@ -152,4 +144,4 @@ def site_share_report_for(
     tables: Tables, day=DEFAULT_DAY, instances=None, head: int = 6, threshold: float = 0.01
 ) -> DataFrame:
     inputs = campaign_inputs(tables, day, instances)
-    return site_share_report(campaign_profile(inputs), inputs.pairs, head, threshold)
+    return site_share_report(campaign_profile(inputs), head, threshold)

@@ -109,7 +109,7 @@ def campaign_reports(
             "campaign_report": R.campaign_report(profile).orderBy("ranking", "rank"),
             "site_report": R.site_report(inputs.pairs).orderBy("rank"),
             "campaign_tier_report": R.campaign_tier_report(tier_export).orderBy("rank"),
-            "site_share_report": R.site_share_report(profile, inputs.pairs).orderBy(
+            "site_share_report": R.site_share_report(profile).orderBy(
                 "ranking", "campaign", F.desc("size"), "site"
             ),
         }

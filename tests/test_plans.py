@@ -108,3 +108,11 @@ def test_day_filter_prunes_a_partitioned_table(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan
     assert "(snapshot_date" in plan and "= 2017-02-28)" in plan
     assert df.count() == 6
+
+
+@pytest.mark.parametrize("name", ["top_campaigns_physical", "top_campaigns_logical", "campaign_report", "site_share_report"])
+def test_campaign_profiles_read_the_replicas_once(spark, sf001, name):
+    df = getattr(Q, name)(spark, sf001)
+    df.collect()  # the plan as it ran, with shared exchanges named once
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "replicas.parquet" in line for line in plan.splitlines()) == 1
