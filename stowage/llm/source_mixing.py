@@ -92,7 +92,7 @@ def _balance(group: pd.DataFrame) -> pd.DataFrame:
     """One flight; a source that fits in one group also lands: its last open
     shares close so that the words taken miss the wanted number least, and one
     document more may change sides where that brings them closer."""
-    group = group.sort_values(["draw", "unit"])
+    group = group.sort_values(["draw", "size"])
     size = group["size"].to_numpy(float)
     share = flight(group["share"].to_numpy(float), size, (group["draw"].to_numpy() % (1 << 30) + 0.5) / (1 << 30))
     rest = np.flatnonzero((share > 0) & (share < 1))
@@ -116,13 +116,16 @@ def mix_sources(
     Null and empty texts have size 0 and no copies; documents without a source
     form one of their own; repeated rows count as documents of their own; an
     empty table gives an empty one.  Draws come from the kept columns, so
-    reruns take the same documents.
+    reruns take the same documents, however the table is partitioned.
     """
     held = [f"k{i}" for i in range(len(keep))]
     rows = docs.select(
         F.col(text).alias("text"), F.col(source).cast("string").alias("source"), *[F.col(k).alias(c) for k, c in zip(keep, held, strict=True)]
     )
-    sized = kept(map_texts(rows, "text", ["source", *held], "size long", count_words)).withColumn("unit", F.monotonically_increasing_id())
+    # equal rows are counted and numbered, so that draws and groups follow from the
+    # rows alone, whatever partitions they came in
+    counted = map_texts(rows, "text", ["source", *held], "size long", count_words).groupBy("source", *held, "size").agg(F.count("*").alias("times"))
+    sized = kept(counted).withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).withColumn("unit", F.monotonically_increasing_id())
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_documents"))
     targets = kept(source_targets(totals, weights)).withColumnRenamed("source", "of")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -130,7 +133,7 @@ def mix_sources(
         sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("whole", F.floor(ratio + 1e-9))
         .withColumn("share", F.when(ratio - F.col("whole") > 1e-9, ratio - F.col("whole")).otherwise(0.0))
-        .withColumn("draw", F.xxhash64(*held, "size"))
+        .withColumn("draw", F.xxhash64(*held, "size", "nth"))
     )
     open_ = placed.filter("share > 0 AND size > 0").select(
         "unit", "source", "size", "share", "draw", F.ceil(F.col("n_documents") / GROUP).alias("n_groups")
@@ -138,7 +141,7 @@ def mix_sources(
     largest = targets.agg(F.max("n_documents")).first()[0] or 0
     n_groups, closed = -(-largest // GROUP), []
     while True:
-        dealt = open_.withColumn("group", F.pmod(F.xxhash64("unit", "draw", "n_groups"), "n_groups"))
+        dealt = open_.withColumn("group", F.pmod(F.xxhash64("draw", "n_groups"), "n_groups"))
         moved = dealt.groupBy("source", "group").applyInPandas(_balance, dealt.schema).drop("group")
         if n_groups <= 1:
             closed.append(moved)
