@@ -134,6 +134,24 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mixed(out + np.uint64(n))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Ascending different values, by sorting: fast on small arrays, and with
+    little more memory than the values themselves on large ones."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted value among ascending ones.  Looking up in order
+    keeps to the same part of a large array."""
+    order = np.argsort(wanted)
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.searchsorted(values, wanted[order])
+    return at
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers as byte planes: small values and steps leave planes of zeros,
     which shuffles compress to nothing."""
