@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stowage.llm.components import components
 from stowage.llm.mapped import written
-from stowage.llm.text_arrays import mixed, ngrams, slices, words
+from stowage.llm.text_arrays import distinct, mixed, ngrams, slices, words
 
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 80
@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     for _, part in slices(texts):
         w = words(part)
         for a, b in zip(w.bounds[:-1].tolist(), w.bounds[1:].tolist(), strict=True):
-            yield np.unique(ngrams(w.hashes[a:b], min(n, b - a))) if b > a else w.hashes[:0]
+            yield distinct(ngrams(w.hashes[a:b], min(n, b - a))) if b > a else w.hashes[:0]
 
 
 def set_name(shingles: np.ndarray) -> bytes:
@@ -137,12 +137,11 @@ def settle(part: pa.Table, percent: int, sketch: int) -> pa.Table:
     """Links within one part of a hub's documents, and which of them don't lead to the hub."""
     part = part.append_column("left", pa.array([True] * len(part)))
     links, group = link_sets(part, percent, sketch)
-    names, to = part["name"].to_pylist(), [[] for _ in group]
+    nodes, to = part["node"].to_numpy(), [[] for _ in group]
     for i, j in links:
-        to[i].append(names[j])
-    hub = np.array([n == h for n, h in zip(names, part["hub"].to_pylist(), strict=True)])
-    open_ = ~np.isin(group, group[hub])
-    return pa.table({"hub": part["hub"], "name": part["name"], "size": part["size"], "links": pa.array(to, pa.list_(pa.binary())), "open": open_})
+        to[i].append(nodes[j])
+    open_ = ~np.isin(group, group[nodes == part["hub"].to_numpy()])
+    return pa.table({"hub": part["hub"], "node": part["node"], "size": part["size"], "links": pa.array(to, pa.list_(pa.int64())), "open": open_})
 
 
 def near_copies(
@@ -160,52 +159,54 @@ def near_copies(
     rows = docs.select(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"), F.col(f"`{id}`").alias("id"))
     kind = rows.schema["id"].dataType.simpleString()
     profiles = written(rows.mapInArrow(partial(sketches, n=shingle_words, sketch=sketch), f"id {kind}, n_shingles long, name binary, sketch array<long>"))
-    named = profiles.filter("name IS NOT NULL").groupBy("name")
-    names = written(named.agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
+    # different sets by number, as numbers take little room in the lists
+    sets = profiles.filter("name IS NOT NULL").groupBy("name").agg(F.min("id").alias("id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    sets = written(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    def with_sets(members: DataFrame) -> DataFrame:
-        """Add the shingles, read again from one text of each name."""
-        wanted = written(members.select("name").distinct().join(names.select("name", "id"), "name"))
+    def with_shingles(members: DataFrame) -> DataFrame:
+        """Add size and shingles, read again from one text of each set."""
+        wanted = written(members.select("node").distinct().join(sets.select("node", "name", "id", "size"), "node"))
         texts = rows.join(wanted.select(F.col("id").alias("of")).distinct(), F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
-        return members.join(texts.mapInArrow(partial(whole_sets, n=shingle_words), "name binary, shingles array<long>"), "name")
+        shingles = texts.mapInArrow(partial(whole_sets, n=shingle_words), "name binary, shingles array<long>")
+        return members.join(wanted.drop("id"), "node").join(shingles, "name").drop("name")
 
     # similar sets have at least `common` values of their sketches in common, so they have
     # one in common among all but common - 1 of them; the rarest ones serve best
     common = F.least(F.lit(least_common(percent, sketch)), F.ceil(F.size("sketch") * percent / 100).cast("int"))
-    values = names.select("name", "size", common.alias("common"), F.explode("sketch").alias("value"))
+    values = sets.select("node", common.alias("common"), F.explode("sketch").alias("value"))
     often = values.groupBy("value").agg(F.count("*").alias("times")).filter("times > 1")
-    shared = values.join(often, "value").groupBy("name", "size", "common").agg(F.sort_array(F.collect_list(F.struct("times", "value"))).alias("shared"))
+    shared = values.join(often, "value").groupBy("node", "common").agg(F.sort_array(F.collect_list(F.struct("times", "value"))).alias("shared"))
     rare = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - F.col("common") + 1, F.lit(0)))
-    lists = written(shared.select("name", "size", F.explode(rare["value"]).alias("value")))
-    hubs = lists.groupBy("value").agg(F.min(F.struct(F.xxhash64("name").alias("draw"), "name"))["name"].alias("hub"), F.count("*").alias("times"))
-    members = written(lists.join(hubs.filter("times > 1"), "value").select("hub", "name", "size").distinct())
+    lists = written(shared.select("node", F.explode(rare["value"]).alias("value")))
+    hubs = lists.groupBy("value").agg(F.min(F.struct(F.xxhash64("node").alias("draw"), "node"))["node"].alias("hub"), F.count("*").alias("times"))
+    members = lists.join(hubs.filter("times > 1"), "value").select("hub", "node").distinct()
+    members = written(members.join(sets.select("node", "size"), "node"))
 
     parts = members.groupBy("hub").agg(F.ceil(F.sum("size") / PART).cast("int").alias("parts"))
-    everywhere, one = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("name"), "parts").cast("int"))
-    dealt = members.join(parts, "hub").withColumn("part", F.explode(F.when(F.col("name") == F.col("hub"), everywhere).otherwise(one)))
+    everywhere, one = F.sequence(F.lit(0), F.col("parts") - 1), F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    dealt = members.join(parts, "hub").select("hub", "node", F.explode(F.when(F.col("node") == F.col("hub"), everywhere).otherwise(one)).alias("part"))
 
     def within(part: pa.Table) -> pa.Table:
         return settle(part, percent, sketch)
 
-    settled = with_sets(dealt).groupBy("hub", "part")
-    settled = written(settled.applyInArrow(within, "hub binary, name binary, size long, links array<binary>, open boolean"))
+    settled = with_shingles(dealt).groupBy("hub", "part")
+    settled = written(settled.applyInArrow(within, "hub long, node long, size long, links array<long>, open boolean"))
 
     # where a hub has several parts, what it left open meets all of them
-    open_ = settled.filter("open").join(parts.filter("parts > 1"), "hub").select("hub", "name", "size", "parts")
-    lefts = open_.groupBy("hub").agg(F.ceil(F.sum("size") / PART).cast("int").alias("lefts"))
-    left = open_.join(lefts, "hub").select("hub", "name", F.pmod(F.xxhash64("name"), "lefts").alias("i"), F.explode(everywhere).alias("j"), F.lit(True).alias("left"))
-    others = dealt.filter("name != hub").join(lefts, "hub")
-    others = others.select("hub", "name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lefts") - 1)).alias("i"), F.col("part").alias("j"), F.lit(False).alias("left"))
+    open_ = settled.filter("open").join(parts.filter("parts > 1"), "hub").select("hub", "node", "size", "parts")
+    lefts = open_.groupBy("hub").agg(F.ceil(F.sum("size") / PART).alias("lefts"))
+    left = open_.join(lefts, "hub").select("hub", "node", F.pmod(F.xxhash64("node"), "lefts").alias("i"), F.explode(everywhere).alias("j"), F.lit(True).alias("left"))
+    others = dealt.filter("node != hub").join(lefts, "hub")
+    others = others.select("hub", "node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lefts") - 1)).alias("i"), F.col("part").alias("j"), F.lit(False).alias("left"))
 
     def meet(block: pa.Table) -> pa.Table:
-        names = block["name"]
         links = np.array(link_sets(block, percent, sketch)[0], np.int64).reshape(-1, 2)
-        return pa.table({"a": names.take(pa.array(links[:, 0])), "b": names.take(pa.array(links[:, 1]))})
+        return pa.table({"a": block["node"].take(pa.array(links[:, 0])), "b": block["node"].take(pa.array(links[:, 1]))})
 
-    met = with_sets(left.union(others)).groupBy("hub", "i", "j").applyInArrow(meet, "a binary, b binary")
-    roots = components(settled.select(F.col("name").alias("a"), F.explode("links").alias("b")).union(met))
+    met = with_shingles(left.union(others)).groupBy("hub", "i", "j").applyInArrow(meet, "a long, b long")
+    roots = components(settled.select(F.col("node").alias("a"), F.explode("links").alias("b")).union(met))
 
-    found = names.select("name", "id").join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    found = sets.select("name", "id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = found.groupBy("root").agg(F.min("id").alias("component_id"))
     found = profiles.select("id", "n_shingles", "name").join(found.join(least, "root").select("name", "component_id"), "name", "left")
     found = found.select(F.col("id").alias(id), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
