@@ -6,6 +6,8 @@ A copy is one (site, block) of a snapshot day; rows that repeat it count once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,27 @@ def site_loss_impact(replicas: DataFrame) -> DataFrame:
     )
 
 
+def lost_blocks(replicas: DataFrame, cat: CatalogTables, day: dt.date) -> DataFrame:
+    """``block_name, site, last_day, dataset, size``: blocks that the catalog
+    counts as VALID, that sites listed before ``day`` and none lists on it, with
+    every site that listed them on their last day.
+
+    ``replicas`` are the rows up to ``day``.  They are reduced to one row per
+    block before the catalog is asked, and only lost blocks go on from there.
+    """
+    last = replicas.groupBy("block_name").agg(F.max("snapshot_date").alias("last_day")).where(F.col("last_day") < F.lit(day))
+    valid = cat.access_types.where(F.col("dataset_access_type") == "VALID").select("instance", F.col("dataset_access_type_id").alias("d_dataset_access_type_id"))
+    datasets = cat.datasets.join(valid, ["instance", "d_dataset_access_type_id"], "left_semi")
+    blocks = cat.blocks.join(datasets.select("instance", F.col("d_dataset_id").alias("b_dataset_id")), ["instance", "b_dataset_id"], "left_semi")
+    lost = last.join(blocks.select(F.col("b_block_name").alias("block_name")), "block_name", "left_semi")
+    holders = replicas.groupBy("block_name", "snapshot_date", F.col("node_name").alias("site")).agg(
+        F.max(F.struct("block_bytes", "dataset_name")).alias("copy")
+    )
+    return holders.join(lost.withColumnRenamed("last_day", "snapshot_date"), ["block_name", "snapshot_date"]).select(
+        "block_name", "site", F.col("snapshot_date").alias("last_day"), F.col("copy.dataset_name").alias("dataset"), F.col("copy.block_bytes").alias("size")
+    )
+
+
 def catalog_replica_audit(replicas: DataFrame, cat: CatalogTables) -> DataFrame:
     """``finding, catalog_dataset, replica_dataset, blocks, size`` for what the
     catalog and one day's replicas do not agree on, matched by block name:

@@ -293,6 +293,13 @@ def catalog_replica_audit(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
     return copies.catalog_replica_audit(tables.replicas_on(parse_day(day)), tables.catalog())
 
 
+def lost_blocks(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
+    """Valid blocks that sites held before a day and none holds on it, with
+    their last holders."""
+    tables, d = _tables(spark, tables_dir), parse_day(day)
+    return copies.lost_blocks(tables.table("replicas").where(F.col("snapshot_date") <= F.lit(d)), tables.catalog(), d)
+
+
 def disk_cleanup_plan(spark, tables_dir, day=DEFAULT_DAY) -> DataFrame:
     """Surplus block copies to delete so that over-full disk sites fit their
     capacity again and every block stays readable from disk."""
