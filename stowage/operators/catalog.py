@@ -162,3 +162,33 @@ def catalog_tier_usage(export: DataFrame) -> DataFrame:
         .groupBy("tier")
         .agg(F.count(F.lit(1)).alias("tier_count"), F.sum("size").alias("sum_size"))
     )
+
+
+def event_size_profile(cat: CatalogTables) -> DataFrame:
+    """``campaign, tier, files, events, mean_size, median_size, p95_size``: bytes
+    per event in VALID files with a known size and at least one event.
+
+    The mean weighs every event alike, the quantiles every file.  The quantiles
+    come from mergeable summaries and are off by at most 0.01% of the files in
+    rank.  Repeated file rows count once; names without both pieces drop out.
+    """
+    files = (
+        cat.files.where((F.col("f_event_count") >= 1) & F.col("f_file_size").isNotNull())
+        .select("instance", "f_file_id", F.col("f_dataset_id").alias("dataset_id"), "f_file_size", "f_event_count")
+        .distinct()
+    )
+    datasets = valid_datasets(cat).select(
+        "instance", "dataset_id", campaign_of("dataset").alias("campaign"), tier_of("dataset").alias("tier")
+    )
+    per_event = F.col("f_file_size") / F.col("f_event_count")
+    return (
+        files.join(datasets.where("campaign IS NOT NULL AND tier IS NOT NULL"), ["instance", "dataset_id"])
+        .groupBy("campaign", "tier")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("f_event_count").alias("events"),
+            (F.sum("f_file_size") / F.sum("f_event_count")).alias("mean_size"),
+            F.percentile_approx(per_event, [0.5, 0.95], 10_000).alias("quantiles"),
+        )
+        .select("campaign", "tier", "files", "events", "mean_size", F.col("quantiles")[0].alias("median_size"), F.col("quantiles")[1].alias("p95_size"))
+    )

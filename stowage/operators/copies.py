@@ -14,30 +14,44 @@ from pyspark.sql import functions as F
 from stowage.functions.sites import is_disk_site
 from stowage.sources.tables import CatalogTables
 
+# Access-type labels of datasets that the catalog has withdrawn.
+WITHDRAWN_LABELS = ("INVALID", "DELETED")
 
-def site_disk_headroom(replicas: DataFrame, capacities: DataFrame) -> DataFrame:
-    """``snapshot_date, site, size, capacity, headroom`` per snapshot day and
-    disk site that holds copies that day, has a declared capacity then, or both.
 
-    A declaration holds from its first day until the site's next one.  Days and
-    declarations are small tables, so they meet by range; the copies are summed
-    first and meet one row per day and site.
-    """
-    sizes = (
+def disk_bytes_by_day(replicas: DataFrame) -> DataFrame:
+    """``snapshot_date, site, size`` per disk site and day, each block once."""
+    return (
         replicas.where(is_disk_site("node_name"))
         .groupBy("snapshot_date", F.col("node_name").alias("site"), "block_name")
         .agg(F.max("block_bytes").alias("bytes"))
         .groupBy("snapshot_date", "site")
         .agg(F.sum("bytes").alias("size"))
     )
+
+
+def capacity_periods(capacities: DataFrame) -> DataFrame:
+    """``site, applies_from, capacity, until`` per declaration of a disk site; it
+    holds until the day before ``until``, or for good where that is NULL."""
     following = F.lead("applies_from").over(Window.partitionBy("site").orderBy("applies_from"))
-    periods = (
+    return (
         capacities.where(is_disk_site("site") & F.col("applies_from").isNotNull())
         .groupBy("site", "applies_from")
         .agg(F.max("disk_capacity").alias("capacity"))
         .withColumn("until", following)
         .where(F.col("capacity").isNotNull())
     )
+
+
+def site_disk_headroom(replicas: DataFrame, capacities: DataFrame) -> DataFrame:
+    """``snapshot_date, site, size, capacity, headroom`` per snapshot day and
+    disk site that holds copies that day, has a declared capacity then, or both.
+
+    A declaration holds from its first day until the site's next one.  Days and
+    declarations are small tables, so they meet by range; the copies are summed
+    first and meet one row per day and site.
+    """
+    sizes = disk_bytes_by_day(replicas)
+    periods = capacity_periods(capacities)
     days = replicas.where(F.col("snapshot_date").isNotNull()).select("snapshot_date").distinct()
     holds = (F.col("applies_from") <= F.col("snapshot_date")) & (
         F.col("until").isNull() | (F.col("snapshot_date") < F.col("until"))
@@ -150,3 +164,31 @@ def catalog_replica_audit(replicas: DataFrame, cat: CatalogTables) -> DataFrame:
         .groupBy("finding", "catalog_dataset", "replica_dataset")
         .agg(F.count_distinct("block_name").alias("blocks"), F.sum("bytes").alias("size"))
     )
+
+
+def withdrawn_copies(replicas: DataFrame, cat: CatalogTables, labels=WITHDRAWN_LABELS) -> DataFrame:
+    """``site, block_name, dataset, size`` for one day's copies of blocks that the
+    catalog lists only under datasets with one of the withdrawn ``labels``.
+
+    A block that any instance keeps, or whose dataset or access type is missing
+    in any of them, is no candidate for deletion; nor is one the catalog lacks.
+    """
+    types = cat.access_types.where(F.col("dataset_access_type").isin(list(labels))).select(
+        "instance", F.col("dataset_access_type_id").alias("d_dataset_access_type_id")
+    )
+    withdrawn = (
+        cat.datasets.join(types, ["instance", "d_dataset_access_type_id"], "left_semi")
+        .select("instance", F.col("d_dataset_id").alias("b_dataset_id"), F.lit(True).alias("withdrawn"))
+        .distinct()
+    )
+    blocks = (
+        cat.blocks.select("instance", "b_dataset_id", F.col("b_block_name").alias("block_name"))
+        .join(withdrawn, ["instance", "b_dataset_id"], "left")
+        .groupBy("block_name")
+        .agg(F.every(F.coalesce("withdrawn", F.lit(False))).alias("all_withdrawn"))
+        .where("all_withdrawn")
+    )
+    copies = replicas.join(blocks, "block_name", "left_semi").groupBy(F.col("node_name").alias("site"), "block_name")
+    return copies.agg(F.max(F.struct("dataset_name", "block_bytes")).alias("copy")).select(
+        "site", "block_name", F.col("copy.dataset_name").alias("dataset"), F.col("copy.block_bytes").alias("size")
+    )

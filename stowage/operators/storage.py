@@ -11,7 +11,7 @@ second equi-join.  Names starting with '.' or '_' are ordinary files here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.functions.units import with_readable_size
@@ -60,3 +60,46 @@ def storage_report(sizes: DataFrame) -> DataFrame:
     return with_readable_size(ranked, "size", "readable").select(
         "position", "stream", "size", "readable", "is_total"
     )
+
+
+def archive_days(streams: DataFrame, files: DataFrame) -> DataFrame:
+    """``stream, day`` for every day whose folder ``root/YYYY/MM/DD`` holds data.
+
+    Empty files, and those with a name or folder below the day that starts with
+    ``_`` or ``.``, are no data.  Paths are reduced to their distinct roots and
+    days before they meet the streams.
+    """
+    pieces = F.split("path", "/")
+    dated = F.transform(
+        pieces,
+        lambda _, i: F.struct(
+            F.array_join(F.slice(pieces, 1, i), "/").alias("root"),
+            F.array_join(F.slice(pieces, i + 1, 3), "-").alias("day"),
+            F.slice(pieces, i + 4, F.size(pieces)).alias("rest"),
+        ),
+    )
+    hidden = F.exists("at.rest", lambda piece: piece.startswith("_") | piece.startswith("."))
+    found = (
+        files.where((F.col("length") > 0) & F.col("path").rlike("/[0-9]{4}/[0-9]{2}/[0-9]{2}/"))
+        .select(F.explode(dated).alias("at"))
+        .where(F.col("at.day").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.size("at.rest") > 0) & ~hidden)
+        .select("at.root", F.col("at.day").try_cast("date").alias("day"))
+        .where("day IS NOT NULL")
+        .distinct()
+    )
+    return streams.select("stream", "root").join(found, "root").select("stream", "day").distinct()
+
+
+def archive_gaps(streams: DataFrame, files: DataFrame) -> DataFrame:
+    """``stream, first_day, last_day, days`` per longest run of days without data,
+    between a stream's own first day and the latest day of any stream."""
+    days = archive_days(streams, files)
+    latest = days.agg(F.date_add(F.max("day"), 1).alias("end"))
+    following = F.lead("day").over(Window.partitionBy("stream").orderBy("day"))  # one row per day
+    return (
+        days.withColumn("following", following)
+        .crossJoin(latest)  # a single row
+        .select("stream", F.date_add("day", 1).alias("first_day"), F.date_sub(F.coalesce("following", "end"), 1).alias("last_day"))
+        .where("first_day <= last_day")
+        .withColumn("days", (F.datediff("last_day", "first_day") + 1).cast("bigint"))
+    )

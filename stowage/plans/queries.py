@@ -23,7 +23,7 @@ from stowage.functions.params import (
 )
 from stowage.operators import campaigns as C
 from stowage.operators import catalog as K
-from stowage.operators import consistency, copies, history, placement
+from stowage.operators import consistency, copies, forecast, history, intake, placement, storage
 from stowage.operators import replicas as P
 from stowage.plans import reports as R
 from stowage.plans import runs
@@ -476,3 +476,35 @@ def campaign_reports(
 ) -> DataFrame:
     out = out or run_dir(spark, "campaign_reports")
     return runs.campaign_reports(_tables(spark, tables_dir), out, day, instances, instance)
+
+
+# -- operations --------------------------------------------------------------
+
+
+def snapshot_intake(spark, tables_dir, out=None) -> DataFrame:
+    """Take all replica rows into clean and quarantined copies; return both."""
+    folder = intake.take_in(_tables(spark, tables_dir).replicas(), out or run_dir(spark, "snapshot_intake"))
+    return intake.read_intake(spark, folder, "clean").unionByName(intake.read_intake(spark, folder, "quarantine"))
+
+
+def withdrawn_copies(spark, tables_dir, day=DEFAULT_DAY, labels=copies.WITHDRAWN_LABELS, out=None) -> DataFrame:
+    """Write one deletion list per site, replacing all earlier ones, and read them back."""
+    tables = _tables(spark, tables_dir)
+    rows = copies.withdrawn_copies(tables.replicas_on(parse_day(day)), tables.catalog(), labels)
+    out = out or run_dir(spark, "withdrawn_copies")
+    write_csv(rows.withColumn("list", F.col("site")), out, ["list"])
+    return read_csv(spark, out, schemas.DELETION_LIST).select(*schemas.DELETION_LIST.names)
+
+
+def site_fill_forecast(spark, tables_dir, day=DEFAULT_DAY, horizon=365) -> DataFrame:
+    tables = _tables(spark, tables_dir)
+    return forecast.site_fill_forecast(tables.replicas(), tables.table("site_capacities"), parse_day(day), horizon)
+
+
+def event_size_profile(spark, tables_dir, instance=DEFAULT_INSTANCE) -> DataFrame:
+    return K.event_size_profile(_tables(spark, tables_dir).instance(instance))
+
+
+def stream_archive_gaps(spark, tables_dir) -> DataFrame:
+    tables = _tables(spark, tables_dir)
+    return storage.archive_gaps(tables.data_streams(), tables.stream_files())

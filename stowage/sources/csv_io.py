@@ -47,7 +47,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     over several tasks."""
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite").options(**_WRITE_OPTIONS)
+    # "static" also removes folders of values that no longer occur
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").options(**_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

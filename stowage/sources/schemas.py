@@ -141,3 +141,11 @@ SITE_LEADERBOARD = _struct(
     ("campaign_count", _L),
     ("rank", T.IntegerType()),
 )
+
+# The per-site deletion lists as written to CSV.
+DELETION_LIST = _struct(
+    ("site", _S),
+    ("block_name", _S),
+    ("dataset", _S),
+    ("size", _L),
+)
