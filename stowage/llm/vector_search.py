@@ -101,7 +101,8 @@ def with_steps(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFram
     the vectors in buckets by their length."""
     squared = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda a, x: a + x * x)
     step = F.when(squared > 0, F.floor(F.log2(squared) * (STEPS / 2))).otherwise(NO_LENGTH).cast("int")
-    longest = vectors.orderBy(squared.desc(), "id").limit(LONGEST).select("id", "vector").toArrow()
+    # as a column, so that sorting doesn't compute it again for every comparison
+    longest = vectors.select("id", "vector", squared.alias("squared")).orderBy(F.desc("squared"), "id").limit(LONGEST).toArrow()
 
     def first_look(batches):
         for batch in batches:
