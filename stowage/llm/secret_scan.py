@@ -3,13 +3,16 @@
 The patterns find the well-known kinds.  The field adds secrets written in ways
 that no pattern has: it tags words as begin, inside or outside of a secret from
 their shape, the words before and after, and how the whole text looks.  It
-learns from the words around pattern matches, and the best tagging of a text is
+learns from texts with pattern matches, and from copies of these in which each
+secret is spelt anew so that no pattern finds it.  The best tagging of a text is
 found by the Viterbi algorithm.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from functools import partial
 
 import numpy as np
@@ -30,6 +33,11 @@ TRAINING_TEXTS, AROUND = 6_000, 12
 #: Most training windows that reach the driver.
 WINDOWS = 2_000
 
+#: How often each text with secrets is spelt anew, and their new characters and lengths.
+TIMES = 4
+SPELLINGS = (string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "+/-_")
+SPELT = (16, 48)
+
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 
 _BYTE = np.arange(256)
@@ -94,28 +102,58 @@ def _to_bytes(text: str, at: int) -> int:
     return at if text.isascii() else len(text[:at].encode())
 
 
+def secret_values(text: str) -> list[tuple[int, int]]:
+    """(start, end) of what the patterns find, without the names of assigned values."""
+    values = []
+    for start, end, kind in pattern_spans(text):
+        if kind == 0:
+            start = ASSIGN.match(text, start).start(2)
+        if not values or start >= values[-1][1]:
+            values.append((start, end))
+    return values
+
+
+def spelt_anew(text: str, values: list[tuple[int, int]], nth: int) -> tuple[str, list[tuple[int, int]]]:
+    """The text with other secrets in place of its own, and where they stand.
+    The `nth` spelling of a secret is always the same, so reruns agree."""
+    parts, places, at, length = [], [], 0, 0
+    for start, end in values:
+        draw = random.Random(f"{nth} {text[start:end]}")
+        new = "".join(draw.choices(draw.choice(SPELLINGS), k=draw.randint(*SPELT)))
+        length += start - at
+        places.append((length, length + len(new)))
+        parts += [text[at:start], new]
+        at, length = end, length + len(new)
+    return "".join([*parts, text[at:]]), places
+
+
 def training_windows(texts: pa.Array) -> list:
-    """Words around every pattern match, and as many around other places, with their tags."""
-    features, starts, stops, bounds = word_features(texts)
-    _, offsets = text_bytes(texts)
-    out = []
+    """Words around every secret, as found and spelt anew, and around the longest
+    other word of every text, with their tags."""
+    examples = []
     for i, text in enumerate(texts.to_pylist()):
-        low, high = bounds[i], bounds[i + 1]
-        tags = np.zeros(high - low, np.int8)
-        centres = [(high - low) // 2] if high > low else []
-        for start, end, kind in reversed(pattern_spans(text)):
-            if kind == 0:  # the value alone, not its name
-                start = ASSIGN.match(text, start).start(2)
-            a = np.searchsorted(stops[low:high], offsets[i] + _to_bytes(text, start), side="right")
-            b = np.searchsorted(starts[low:high], offsets[i] + _to_bytes(text, end))
+        values = secret_values(text)
+        examples.append((i, text, values))
+        examples += [(i, *spelt_anew(text, values, n)) for n in range(TIMES if values else 0)]
+    spelt = pa.array([text for _, text, _ in examples], pa.string())
+    features, starts, stops, bounds = word_features(spelt)
+    _, offsets = text_bytes(spelt)
+    out = [[] for _ in range(len(texts))]
+    for e, (i, text, values) in enumerate(examples):
+        low, high = bounds[e], bounds[e + 1]
+        if low == high:
+            continue
+        tags, centres = np.zeros(high - low, np.int8), []
+        for start, end in values:
+            a = np.searchsorted(stops[low:high], offsets[e] + _to_bytes(text, start), side="right")
+            b = np.searchsorted(starts[low:high], offsets[e] + _to_bytes(text, end))
             tags[a:b] = INSIDE
             tags[a : a + 1] = BEGIN
             centres.append(a)
-        rows = []
+        centres.append(int(np.where(tags > 0, 0, (stops - starts)[low:high]).argmax()))
         for c in centres:
             a, b = max(0, c - AROUND), min(high - low, c + AROUND + 1)
-            rows.append({"features": features[low + a : low + b].ravel().tolist(), "tags": tags[a:b].tolist()})
-        out.append(rows)
+            out[i].append({"features": features[low + a : low + b].ravel().tolist(), "tags": tags[a:b].tolist()})
     kind = pa.struct([("features", pa.list_(pa.int32())), ("tags", pa.list_(pa.int32()))])
     return [pa.array(out, pa.list_(kind))]
 
