@@ -64,7 +64,9 @@ ROW_KEY = "__row_key"
 
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add ROW_KEY, a hash of all columns; equal rows share it."""
-    return docs.withColumn(ROW_KEY, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # the hash passes over nulls, so it also gets which columns are null
+    return docs.withColumn(ROW_KEY, F.xxhash64(*columns, F.array(*[c.isNull() for c in columns])))
 
 
 def take_copies(keyed: DataFrame, wanted: DataFrame) -> DataFrame:

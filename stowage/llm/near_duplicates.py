@@ -295,7 +295,11 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
+    """One document of each group of near duplicates, and all others.
+
+    Of repeated rows one stays, unless their text is null or has no words: such
+    documents are like no other and all stay.  An empty table stays empty.
+    """
     keyed = with_row_key(docs)
     groups = near_duplicates(keyed, text, ROW_KEY)
     stays = F.max((F.col(ROW_KEY) == F.col("component_id")).cast("long"))

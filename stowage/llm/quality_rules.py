@@ -128,6 +128,8 @@ def posteriors(votes: np.ndarray, counts: np.ndarray, n_rules: int, rounds: int
     written for one fault and should spare sound text, PRIOR_RATES weigh as much
     as all documents in its rates on good ones.
     """
+    if not len(votes):
+        return np.zeros(0)
     digits = votes[:, None] // 3 ** np.arange(n_rules) % 3
     up, down = (digits == 1).sum(1), (digits == 2).sum(1)
     good = np.where(down > 0, 0.2 * up / np.maximum(up + down, 1), 0.9)
@@ -171,7 +173,11 @@ def judge_quality(
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that `judge_quality` keeps, with their own columns."""
+    """The documents that `judge_quality` keeps, with their own columns.
+
+    Null and empty texts go; repeated rows stay or go together; an empty table
+    stays empty.
+    """
     inner = [f"c{i}" for i in range(len(docs.columns))]
     renamed = docs.toDF(*inner)
     judged = judge_quality(renamed, inner[docs.columns.index(text)], tuple(inner))

@@ -305,7 +305,11 @@ def _without(texts: pa.Array, weights: np.ndarray, moves: np.ndarray, mark: str)
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced by `mark`; a null text becomes
-    empty.  A column n_chars, where there is one, counts the new text."""
+    empty.  A column n_chars, where there is one, counts the new text.
+
+    Every row stays, repeated ones with the same new text; an empty table stays
+    empty.
+    """
     weights, moves = learn_secrets(docs, text)
     work = partial(_without, weights=weights, moves=moves, mark=mark)
     clean = map_texts(docs, text, docs.columns, f"`{text}` string", work)

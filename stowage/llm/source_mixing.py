@@ -162,7 +162,11 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
-    """The documents themselves, each as often as the mix takes it."""
+    """The documents themselves, each as often as the mix takes it.
+
+    Null and empty texts have no words to give and may be left out; repeated
+    rows share their copies as evenly as can be; an empty table stays empty.
+    """
     keyed = with_row_key(docs)
     mix = mix_sources(keyed, text, source, (ROW_KEY,), weights)
     return take_copies(keyed, mix.groupBy(ROW_KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
