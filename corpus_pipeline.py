@@ -53,7 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is written to the shared
-    checkpoint folder and read again, so a lost executor costs one stage at most."""
+    checkpoint folder and read again, so a lost executor costs one stage at most.
+
+    Documents with null or empty texts go in the first stage and repeated rows in
+    the second; without documents there are no sequences."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     out = run_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
