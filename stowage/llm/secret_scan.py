@@ -127,33 +127,39 @@ def spelt_anew(text: str, values: list[tuple[int, int]], nth: int) -> tuple[str,
     return "".join([*parts, text[at:]]), places
 
 
-def training_windows(texts: pa.Array) -> list:
-    """Words around every secret, as found and spelt anew, and around the longest
-    other word of every text, with their tags."""
-    examples = []
-    for i, text in enumerate(texts.to_pylist()):
-        values = secret_values(text)
-        examples.append((i, text, values))
-        examples += [(i, *spelt_anew(text, values, n)) for n in range(TIMES if values else 0)]
-    spelt = pa.array([text for _, text, _ in examples], pa.string())
-    features, starts, stops, bounds = word_features(spelt)
-    _, offsets = text_bytes(spelt)
-    out = [[] for _ in range(len(texts))]
-    for e, (i, text, values) in enumerate(examples):
-        low, high = bounds[e], bounds[e + 1]
-        if low == high:
-            continue
-        tags, centres = np.zeros(high - low, np.int8), []
-        for start, end in values:
-            a = np.searchsorted(stops[low:high], offsets[e] + _to_bytes(text, start), side="right")
-            b = np.searchsorted(starts[low:high], offsets[e] + _to_bytes(text, end))
+def _windows(texts: pa.Array, plain: list[str], values: list[list[tuple[int, int]]]) -> list[list[dict]]:
+    """Features and tags around each of the `values` and the longest other word."""
+    features, starts, stops, bounds = word_features(texts)
+    _, offsets = text_bytes(texts)
+    out = []
+    for i, text in enumerate(plain):
+        low, high = bounds[i], bounds[i + 1]
+        tags, centres, rows = np.zeros(high - low, np.int8), [], []
+        for start, end in values[i]:
+            a = np.searchsorted(stops[low:high], offsets[i] + _to_bytes(text, start), side="right")
+            b = np.searchsorted(starts[low:high], offsets[i] + _to_bytes(text, end))
             tags[a:b] = INSIDE
             tags[a : a + 1] = BEGIN
             centres.append(a)
-        centres.append(int(np.where(tags > 0, 0, (stops - starts)[low:high]).argmax()))
+        if high > low:
+            centres.append(int(np.where(tags > 0, 0, stops[low:high] - starts[low:high]).argmax()))
         for c in centres:
             a, b = max(0, c - AROUND), min(high - low, c + AROUND + 1)
-            out[i].append({"features": features[low + a : low + b].ravel().tolist(), "tags": tags[a:b].tolist()})
+            rows.append({"features": features[low + a : low + b].ravel().tolist(), "tags": tags[a:b].tolist()})
+        out.append(rows)
+    return out
+
+
+def training_windows(texts: pa.Array) -> list:
+    """Words around every secret, as found and spelt anew, and around the longest
+    other word of every text, with their tags."""
+    plain = texts.to_pylist()
+    values = [secret_values(text) for text in plain]
+    out = _windows(texts, plain, values)
+    for i, found in enumerate(values):
+        for n in range(TIMES if found else 0):  # one at a time, as texts can be long
+            text, places = spelt_anew(plain[i], found, n)
+            out[i] += _windows(pa.array([text], pa.string()), [text], [places])[0]
     kind = pa.struct([("features", pa.list_(pa.int32())), ("tags", pa.list_(pa.int32()))])
     return [pa.array(out, pa.list_(kind))]
 
