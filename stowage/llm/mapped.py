@@ -38,7 +38,6 @@ def map_texts(
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(part)]
                 kept = [c.slice(at, len(part)) for c in batch.columns[1:]]
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=schema.names)
-            pa.default_memory_pool().release_unused()  # workers live on between stages
 
     return rows.mapInArrow(run, schema)
 
